@@ -110,6 +110,32 @@ def rank_keys(
     ])
 
 
+def rank_table(
+    df: DataFrame,
+    order: Sequence[SortKey],
+    by: Sequence[str] = (),
+    name: str = "rank",
+) -> DataFrame:
+    """The distinct ``by`` + order keys of ``df`` with their SQL ``RANK()``."""
+    key_cols = list(by) + [k.column for k in order]
+    keys = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
+    return rank_keys(keys, order, by=by, weight="_n", name=name).select(*key_cols, name)
+
+
+def attach_ranks(df: DataFrame, tables: Sequence[DataFrame], how: str = "inner") -> DataFrame:
+    """Join rank tables (from ``rank_table``) back to the rows of ``df`` by
+    null-safe equality of their key columns."""
+    out = df
+    for t_i, table in enumerate(tables):
+        rank_col = table.columns[-1]
+        key_cols = table.columns[:-1]
+        aliases = [f"_k{t_i}_{i}" for i in range(len(key_cols))]
+        right = table.select(*[F.col(c).alias(a) for c, a in zip(key_cols, aliases)], rank_col)
+        cond = _null_safe_join_condition(out, right, key_cols, aliases)
+        out = out.join(right, cond, how).drop(*aliases)
+    return out
+
+
 def rank_rows(
     df: DataFrame,
     order: Sequence[SortKey],
@@ -121,13 +147,7 @@ def rank_rows(
     Equal to ``rank().over(Window.partitionBy(by).orderBy(order))`` but never
     gathers a group, or the whole table, into one task.
     """
-    key_cols = list(by) + [k.column for k in order]
-    keys = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = rank_keys(keys, order, by=by, weight="_n", name=name)
-    aliases = [f"_k{i}" for i in range(len(key_cols))]
-    right = ranked.select(*[F.col(c).alias(a) for c, a in zip(key_cols, aliases)], name)
-    cond = _null_safe_join_condition(df, right, key_cols, aliases)
-    return df.join(right, cond).drop(*aliases)
+    return attach_ranks(df, [rank_table(df, order, by=by, name=name)])
 
 
 def weighted_rank_score(
@@ -139,13 +159,13 @@ def weighted_rank_score(
     """Rank rows under several criteria and add the weighted sum of the ranks.
 
     ``criteria`` holds (sort key, weight, rank column name). Each rank is a
-    full-table (or per-group) SQL ``RANK``; the score is
-    ``sum(weight * rank)`` as a double.
+    full-table (or per-group) SQL ``RANK`` computed from the base rows; the
+    score is ``sum(weight * rank)`` as a double.
     """
-    out = df
+    tables = [rank_table(df, [key], by=by, name=rank_name) for key, _, rank_name in criteria]
+    out = attach_ranks(df, tables)
     total = None
-    for key, weight, rank_name in criteria:
-        out = rank_rows(out, [key], by=by, name=rank_name)
+    for _, weight, rank_name in criteria:
         term = F.col(rank_name).cast("double") * F.lit(float(weight))
         total = term if total is None else total + term
     return out.withColumn(score, total)
