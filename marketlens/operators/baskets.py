@@ -99,27 +99,37 @@ def item_support(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def earliest_per_key(df: DataFrame, key: str, order: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``key``: the row with the smallest ``order`` value.
+def _pick_per_key(df: DataFrame, key, order: str, columns, pick) -> DataFrame:
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = list(columns or df.columns)
+    rest = [c for c in cols if c not in keys and c != order]
+    best = pick(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in rest])).alias("_best")
+    picked = df.groupBy(*keys).agg(best)
+    out = []
+    for c in cols:
+        if c in keys:
+            out.append(F.col(c))
+        elif c == order:
+            out.append(F.col("_best._o").alias(order))
+        else:
+            out.append(F.col(f"_best.{c}").alias(c))
+    return picked.select(*out)
+
+
+def earliest_per_key(df: DataFrame, key: str | Sequence[str], order: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the row with the smallest ``order`` value.
 
     A partial-then-final ``min`` over a struct led by ``order``, so repeated
-    keys collapse in each map task before the shuffle.
+    keys collapse in each map task before the shuffle. Rows tied on key and
+    order must be identical for the choice not to matter.
     """
-    cols = list(columns or df.columns)
-    rest = [c for c in cols if c not in (key, order)]
-    best = F.min(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in rest])).alias("_best")
-    picked = df.groupBy(key).agg(best)
-    return picked.select(*[F.col(key) if c == key else F.col("_best._o").alias(order) if c == order else F.col(f"_best.{c}").alias(c) for c in cols])
+    return _pick_per_key(df, key, order, columns, F.min)
 
 
-def latest_per_key(df: DataFrame, key: str, order: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` value (rows
-    tied on key and order must be identical)."""
-    cols = list(columns or df.columns)
-    rest = [c for c in cols if c not in (key, order)]
-    best = F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in rest])).alias("_best")
-    picked = df.groupBy(key).agg(best)
-    return picked.select(*[F.col(key) if c == key else F.col("_best._o").alias(order) if c == order else F.col(f"_best.{c}").alias(c) for c in cols])
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` value (rows tied
+    on key and order must be identical)."""
+    return _pick_per_key(df, key, order, columns, F.max)
 
 
 # Issues the line-quality report counts, in report order.

@@ -18,6 +18,8 @@ Two write modes:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,13 @@ BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
 
 
-def bucket_of(key: str, n_buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def bucket_of(key: str | Sequence[str], n_buckets: int = DEFAULT_BUCKETS):
+    """Bucket number of a key: a hash of its column(s) modulo the bucket count."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in _keys(key)]), F.lit(n_buckets)).cast("int")
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +52,7 @@ def merge_keyed(
     spark: SparkSession,
     path: str,
     updates: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: str,
     keep: str = "latest",
     n_buckets: int = DEFAULT_BUCKETS,
@@ -85,7 +92,7 @@ def append_new_keys(
     spark: SparkSession,
     path: str,
     rows: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: str,
     n_buckets: int = DEFAULT_BUCKETS,
 ) -> None:
@@ -97,6 +104,6 @@ def append_new_keys(
     columns = rows.columns
     first = earliest_per_key(rows, key, order, columns).withColumn(BUCKET, bucket_of(key, n_buckets))
     if _exists(spark, path):
-        stored_keys = spark.read.parquet(path).select(key, BUCKET)
-        first = first.join(stored_keys, [key, BUCKET], "left_anti")
+        stored_keys = spark.read.parquet(path).select(*_keys(key), BUCKET)
+        first = first.join(stored_keys, [*_keys(key), BUCKET], "left_anti")
     first.write.mode("append").partitionBy(BUCKET).parquet(path)
