@@ -9,13 +9,16 @@ checkpoint resumes where it left off.
 
 Stateful pieces:
 
-* Each ``line_id`` counts once: ``dropDuplicates(["line_id"])`` keeps the
-  seen ids in the state store (use the RocksDB state store provider for large
-  state). Redeliveries can come days later, so this state is not bounded by a
-  watermark.
-* Running counts are streaming aggregations in update mode; each batch's
-  changed counts are upserted into a keyed table (counts only grow, so the
-  larger count wins).
+* Each ``line_id`` counts once, from its earliest load. A batch claims its
+  new lines: the earliest row per line_id within the batch, minus lines that
+  earlier batches claimed (an anti-join on line_id). Claims are written to a
+  line table partitioned by batch id, and the batch's count deltas to a delta
+  table partitioned the same way. Both writes replace only that batch's
+  partition, so a batch replayed after a failure rewrites identical data:
+  exactly-once without relying on row order inside a batch. Redeliveries can
+  come days later, so this state is not bounded by a watermark.
+* Running counts are the sums of the deltas; after each batch the totals of
+  the items (or days) it touched are upserted into a keyed result table.
 * The hourly window uses a two-day watermark on ``written_at``: lines later
   than that are dropped and finished windows are emitted once.
 """
@@ -29,10 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.items import basket_items, utc_day
-from marketlens.operators.baskets import top_order
-from marketlens.operators.keyed_tables import append_new_keys, merge_keyed, read_keyed
+from marketlens.operators.baskets import earliest_per_key, top_order
+from marketlens.operators.keyed_tables import append_new_keys, merge_keyed
 from marketlens.operators.ranking import top_k_per_group
-from marketlens.session import join_path, path_exists
+from marketlens.session import checkpoint_dir, join_path, path_exists
 from marketlens.sources.schemas import BASKET_LINES, LISTINGS
 
 FEED_COLUMNS = [f.name for f in BASKET_LINES.fields]
@@ -65,59 +68,95 @@ def _start(df: DataFrame, checkpoint: str, batch: Callable | None = None, output
     return writer.start()
 
 
-def ingest_baskets(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each new feed line once to a line table keyed by line_id.
+BATCH = "batch_id"
+
+
+def _replace_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    (
+        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(path)
+    )
+
 
-    Within a batch the earliest load of a line is kept; lines already stored
-    are skipped, so a replayed batch appends nothing.
-    """
+def claim_new_lines(df: DataFrame, lines_table: str, batch_id: int) -> DataFrame:
+    """The lines this batch adds: the earliest row per line_id in the batch,
+    less lines claimed by earlier batches. Written to ``lines_table`` under
+    this batch's partition (replacing it, so replays are harmless) and
+    returned as read back from there."""
+    spark = df.sparkSession
+    fresh = earliest_per_key(df.select(*FEED_COLUMNS), "line_id", "received_at", FEED_COLUMNS)
+    if path_exists(spark, lines_table):
+        earlier = spark.read.parquet(lines_table).where(F.col(BATCH) < F.lit(batch_id)).select("line_id")
+        fresh = fresh.join(earlier, "line_id", "left_anti")
+    # Materialise before replacing a partition of the table it was read from.
+    fresh = fresh.checkpoint(eager=True)
+    _replace_batch_partition(fresh, lines_table, batch_id)
+    return spark.read.parquet(lines_table).where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
+
+
+def ingest_baskets(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each new feed line once, from its earliest load, to a line
+    table (partitioned by the batch that added it)."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        append_new_keys(df.sparkSession, table, df.select(*FEED_COLUMNS), "line_id", "received_at")
+        checkpoint_dir(df.sparkSession)
+        claim_new_lines(df, table, batch_id)
 
     return _start(stream, checkpoint, batch, available_now=available_now)
 
 
-def running_item_counts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Occurrence count of every item over distinct lines, kept in the state
-    store and upserted into a table keyed by item after each batch."""
-    counts = (
-        stream.select("line_id", "line")
-        .dropDuplicates(["line_id"])
-        .select(F.explode(basket_items("line")).alias("item"))
-        .groupBy("item")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def running_item_counts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, state: str | None = None) -> StreamingQuery:
+    """Occurrence count of every item over distinct lines. After each batch
+    the totals of the items it touched are upserted into ``table`` (keyed by
+    item). ``state`` holds the claimed lines and per-batch deltas (default:
+    beside ``table``)."""
+    state = state or f"{table.rstrip('/')}_state"
+    lines_table, deltas = join_path(state, "lines"), join_path(state, "deltas")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        merge_keyed(df.sparkSession, table, df, "item", "n", keep="latest")
+        spark = df.sparkSession
+        checkpoint_dir(spark)
+        new_lines = claim_new_lines(df, lines_table, batch_id)
+        delta = new_lines.select(F.explode(basket_items("line")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+        _replace_batch_partition(delta, deltas, batch_id)
+        if not path_exists(spark, deltas):
+            return
+        all_deltas = spark.read.parquet(deltas).where(F.col(BATCH) <= F.lit(batch_id))
+        touched = all_deltas.where(F.col(BATCH) == F.lit(batch_id)).select("item")
+        totals = all_deltas.join(touched, "item", "left_semi").groupBy("item").agg(F.sum("n").cast("long").alias("n"))
+        merge_keyed(spark, table, totals, "item", "n", keep="latest")
 
-    return _start(counts, checkpoint, batch, output_mode="update", available_now=available_now)
+    return _start(stream, checkpoint, batch, available_now=available_now)
 
 
-def daily_top_items(stream: DataFrame, counts_table: str, top_table: str, checkpoint: str, k: int = 5, available_now: bool = True) -> StreamingQuery:
-    """Top-k items per UTC day written, late lines included.
-
-    Per-(day, item) counts over distinct lines live in the state store and
-    are upserted into ``counts_table``; after each batch the top-k of every
-    day the batch touched is recomputed and those day partitions of
-    ``top_table`` are replaced.
-    """
-    counts = (
-        stream.select("line_id", "line", "written_at")
-        .dropDuplicates(["line_id"])
-        .select(utc_day("written_at").alias("day"), F.explode(basket_items("line")).alias("item"))
-        .groupBy("day", "item")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def daily_top_items(stream: DataFrame, counts_table: str, top_table: str, checkpoint: str, k: int = 5, available_now: bool = True, state: str | None = None) -> StreamingQuery:
+    """Top-k items per UTC day written, late lines included: each line counts
+    once, for the day it was written, however late it arrives. After each
+    batch the per-(day, item) totals it touched are upserted into
+    ``counts_table`` and the top-k of every touched day is rewritten in
+    ``top_table`` (one partition per day)."""
+    state = state or f"{counts_table.rstrip('/')}_state"
+    lines_table, deltas = join_path(state, "lines"), join_path(state, "deltas")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        merge_keyed(spark, counts_table, df, ["day", "item"], "n", keep="latest")
-        touched = df.select("day").distinct()
-        stored = read_keyed(spark, counts_table)
-        days = stored.join(touched, stored["day"].eqNullSafe(touched["day"]), "left_semi")
-        top = top_k_per_group(days, ["day"], top_order(), k, name="rank").select(
+        checkpoint_dir(spark)
+        new_lines = claim_new_lines(df, lines_table, batch_id)
+        delta = (
+            new_lines.select(utc_day("written_at").alias("day"), F.explode(basket_items("line")).alias("item"))
+            .groupBy("day", "item")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        _replace_batch_partition(delta, deltas, batch_id)
+        all_deltas = spark.read.parquet(deltas).where(F.col(BATCH) <= F.lit(batch_id))
+        touched = all_deltas.where(F.col(BATCH) == F.lit(batch_id)).select("day").distinct()
+        in_touched = all_deltas.join(touched, all_deltas["day"].eqNullSafe(touched["day"]), "left_semi")
+        totals = in_touched.groupBy("day", "item").agg(F.sum("n").cast("long").alias("n"))
+        merge_keyed(spark, counts_table, totals, ["day", "item"], "n", keep="latest")
+        top = top_k_per_group(totals, ["day"], top_order(), k, name="rank").select(
             "day", F.col("rank").cast("int").alias("rank"), "item", "n"
         )
         (
@@ -127,7 +166,7 @@ def daily_top_items(stream: DataFrame, counts_table: str, top_table: str, checkp
             .parquet(top_table)
         )
 
-    return _start(counts, checkpoint, batch, output_mode="update", available_now=available_now)
+    return _start(stream, checkpoint, batch, available_now=available_now)
 
 
 def hourly_counts_with_watermark(stream: DataFrame, out_path: str, checkpoint: str, lateness: str = "2 days", available_now: bool = True) -> StreamingQuery:
