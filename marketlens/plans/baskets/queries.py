@@ -108,6 +108,22 @@ def late_basket_lines(spark: SparkSession, source_dir: str, max_delay_hours: flo
     return late.dropDuplicates(["line_id", "received_at"])
 
 
+def store_late_share(spark: SparkSession, source_dir: str, max_delay_hours: float = 48.0) -> DataFrame:
+    """Feed monitoring per store: distinct lines, lines whose first load came
+    more than ``max_delay_hours`` after they were written, and that share.
+
+    Each line_id counts once, from its earliest load; lines without a write
+    time are never late.
+    """
+    lines = dedup_lines(basket_lines(spark, source_dir))
+    late = F.col("written_at").isNotNull() & (hours_between("received_at", "written_at") > F.lit(float(max_delay_hours)))
+    return (
+        lines.groupBy("store_code")
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(late.cast("long")).alias("n_late"))
+        .withColumn("late_share", F.col("n_late").cast("double") / F.col("n_lines").cast("double"))
+    )
+
+
 def basket_redelivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export files whose lines were loaded more than once."""
     lines = basket_lines(spark, source_dir)

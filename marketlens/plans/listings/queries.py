@@ -191,6 +191,23 @@ def listing_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def neighbourhood_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per neighbourhood (of the newer snapshot): snapshot pairs with both
+    prices, how many rose, fell or held, and the mean price change."""
+    rows = listings(spark, source_dir).select("listing_id", "scraped_at", "neighbourhood", "price")
+    snaps = rows.repartition("listing_id").dropDuplicates(["listing_id", "scraped_at"])
+    w = Window.partitionBy("listing_id").orderBy("scraped_at")
+    change = F.col("price") - F.lag("price").over(w)
+    pairs = snaps.select("neighbourhood", change.alias("price_change")).where(F.col("price_change").isNotNull())
+    return pairs.groupBy("neighbourhood").agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.sum((F.col("price_change") > 0).cast("long")).alias("n_up"),
+        F.sum((F.col("price_change") < 0).cast("long")).alias("n_down"),
+        F.sum((F.col("price_change") == 0).cast("long")).alias("n_same"),
+        F.avg("price_change").alias("mean_change"),
+    )
+
+
 def host_listing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per host: distinct listings, rows and price range and mean."""
     return listings(spark, source_dir).groupBy("host_id").agg(

@@ -28,6 +28,7 @@ CASES = [
     "listing_table_summary",
     "listing_null_profile",
     "neighbourhood_price_percentile",
+    "neighbourhood_price_trend",
 ]
 
 
