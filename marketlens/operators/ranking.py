@@ -171,6 +171,42 @@ def weighted_rank_score(
     return out.withColumn(score, total)
 
 
+def best_by_weighted_rank(
+    df: DataFrame,
+    criteria: Sequence[tuple[SortKey, float, str]],
+    score: str = "weighted_result",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Rows of ``df`` whose weighted rank score is the maximum (per ``by``
+    group), all ties kept, with their ranks and score.
+
+    The score depends only on the values of the criteria columns, so the rows
+    are first collapsed to their distinct value combinations with row counts
+    (a partial-then-final aggregation, checkpointed). The rank tables, the
+    scores and the maxima are computed on that table, and the rows are read
+    once more only to pick the winning combinations.
+    """
+    cols = list(by) + [key.column for key, _, _ in criteria]
+    combos = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_dir(df.sparkSession)
+    combos = combos.checkpoint(eager=True)
+    tables = []
+    for key, _, rank_name in criteria:
+        per_value = combos.groupBy(*by, key.column).agg(F.sum("_n").alias("_n"))
+        ranked = rank_keys(per_value, [key], by=by, weight="_n", name=rank_name)
+        tables.append(ranked.select(*by, key.column, rank_name))
+    scored = attach_ranks(combos, tables)
+    total = None
+    for _, weight, rank_name in criteria:
+        term = F.col(rank_name).cast("double") * F.lit(float(weight))
+        total = term if total is None else total + term
+    winners = rows_at_max(scored.withColumn(score, total), score, by=by).drop("_n")
+    aliases = [f"_w{i}" for i in range(len(cols))]
+    right = winners.select(*[F.col(c).alias(a) for c, a in zip(cols, aliases)], *[n for _, _, n in criteria], score)
+    cond = _null_safe_join_condition(df, right, cols, aliases)
+    return df.join(right, cond).drop(*aliases)
+
+
 def rows_at_max(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows whose ``column`` equals the maximum (of their ``by`` group), all
     ties kept. The maxima are an aggregate joined back, never a window that

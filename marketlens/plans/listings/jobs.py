@@ -7,14 +7,14 @@ session's shared checkpoint folder is used.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators.keyed_tables import merge_keyed, read_keyed
 from marketlens.plans.listings.queries import (
     CURRENT_COLUMNS,
     best_listings,
-    price_range,
-    pricey_top_value,
-    room_means,
+    price_range_columns,
+    pricey_top_value_condition,
 )
 from marketlens.session import join_path, work_dir
 from marketlens.sources import files
@@ -49,8 +49,15 @@ def listing_insights_job(spark: SparkSession, source_dir: str, out_dir: str | No
     """
     out_dir = out_dir or work_dir(spark, "listing_insights")
     rows = listings(spark, source_dir)
-    files.write_csv(price_range(rows), join_path(out_dir, "price_summary"), header=True, single_part=True)
-    files.write_csv(room_means(pricey_top_value(rows)), join_path(out_dir, "room_means"), header=True, single_part=True)
+    # Both one-row summaries come from a single aggregation pass.
+    selected = pricey_top_value_condition()
+    summary = rows.agg(
+        *price_range_columns(),
+        F.avg(F.when(selected, F.col("bathrooms"))).alias("avg_bathrooms"),
+        F.avg(F.when(selected, F.col("bedrooms"))).alias("avg_bedrooms"),
+    ).checkpoint(eager=True)
+    files.write_csv(summary.select("min_price", "max_price", "row_count"), join_path(out_dir, "price_summary"), header=True, single_part=True)
+    files.write_csv(summary.select("avg_bathrooms", "avg_bedrooms"), join_path(out_dir, "room_means"), header=True, single_part=True)
     winners = (
         best_listings(rows.select("price", "review_scores_rating", "accommodates"))
         .select("accommodates")

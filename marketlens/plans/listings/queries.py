@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.baskets import latest_per_key
 from marketlens.operators.profiles import column_summary, null_profile, numeric_columns
-from marketlens.operators.ranking import SortKey, attach_ranks, rank_table, rows_at_max, top_k, weighted_rank_score
+from marketlens.operators.ranking import SortKey, attach_ranks, rank_table, top_k, weighted_rank_score
+from marketlens.operators.ranking import best_by_weighted_rank as best_by_weighted_rank_rows
 from marketlens.operators.sketches import approx_quantiles
 from marketlens.sources.schemas import FLAGGED_LISTING_COLUMNS
 from marketlens.sources.tables import listings
@@ -54,34 +55,43 @@ CURRENT_COLUMNS = [
 
 QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
+# The listing score: price rank at full weight plus half the rating rank.
+SCORE_CRITERIA = [
+    (PRICE_RANK, PRICE_WEIGHT, "weighted_price"),
+    (RATING_RANK, RATING_WEIGHT, "weighted_review_scores_rating"),
+]
+
 
 def score_listings(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Add weighted_price, weighted_review_scores_rating (BIGINT ranks) and
     weighted_result (DOUBLE) to every row."""
-    return weighted_rank_score(
-        rows,
-        [
-            (PRICE_RANK, PRICE_WEIGHT, "weighted_price"),
-            (RATING_RANK, RATING_WEIGHT, "weighted_review_scores_rating"),
-        ],
-        score="weighted_result",
-        by=by,
-    )
+    return weighted_rank_score(rows, SCORE_CRITERIA, score="weighted_result", by=by)
 
 
-def price_range(rows: DataFrame) -> DataFrame:
-    """min_price, max_price and row_count (rows with a price)."""
-    return rows.agg(
+def price_range_columns():
+    """min_price, max_price and row_count (rows with a price) aggregates."""
+    return [
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.count("price").alias("row_count"),
-    )
+    ]
+
+
+def price_range(rows: DataFrame) -> DataFrame:
+    """min_price, max_price and row_count (rows with a price)."""
+    return rows.agg(*price_range_columns())
+
+
+def pricey_top_value_condition(min_price: float = 500.0, value_score: float = 10.0):
+    """Priced strictly above ``min_price`` with a value score equal to
+    ``value_score``; a null in either fails."""
+    return (F.col("price") > F.lit(min_price)) & (F.col("review_scores_value") == F.lit(value_score))
 
 
 def pricey_top_value(rows: DataFrame, min_price: float = 500.0, value_score: float = 10.0) -> DataFrame:
     """Rows priced strictly above ``min_price`` whose value score equals
     ``value_score``; nulls fail both tests."""
-    return rows.where((F.col("price") > F.lit(min_price)) & (F.col("review_scores_value") == F.lit(value_score)))
+    return rows.where(pricey_top_value_condition(min_price, value_score))
 
 
 def room_means(rows: DataFrame) -> DataFrame:
@@ -136,7 +146,7 @@ def ranked_listings_head(spark: SparkSession, source_dir: str, n: int = 20) -> D
 
 def best_listings(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Rows whose score equals the maximum (of their group), ties kept."""
-    return rows_at_max(score_listings(rows, by=by), "weighted_result", by=by)
+    return best_by_weighted_rank_rows(rows, SCORE_CRITERIA, score="weighted_result", by=by)
 
 
 def best_by_weighted_rank(spark: SparkSession, source_dir: str) -> DataFrame:
