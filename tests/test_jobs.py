@@ -124,3 +124,22 @@ def test_measurement_classifier_job(spark, sf_mid, scratch):
 
 def test_normalise_helper_orders_rows():
     assert normalise([(2, "b"), (1, None)]) == normalise([(1, None), (2, "b")])
+
+
+def test_daily_refresh_after_a_failed_run(spark, odd_dir, scratch):
+    """A run that stored its new lines but died before writing outputs and
+    recording its mark is simply repeated; no line is stored twice."""
+    from marketlens.operators.keyed_tables import append_new_keys
+
+    state = os.path.join(scratch, "refresh")
+    feed = basket_lines(spark, odd_dir)
+    cuts = BJ.refresh_cutoffs(feed, 2)
+    first = feed.where(f"unix_micros(received_at) <= {cuts[0]}").select(*BQ.FEED_COLUMNS)
+    append_new_keys(spark, os.path.join(state, "lines"), first, "line_id", "received_at")
+    assert BJ.read_high_mark(spark, state) is None
+    for c in cuts:
+        top = BJ.daily_refresh_run(spark, feed, state, c)
+    assert_same(top, odd_dir, _sql(BQ, "basket_daily_refresh"))
+    stored = spark.read.parquet(os.path.join(state, "lines")).drop("bucket")
+    assert stored.count() == stored.select("line_id").distinct().count()
+    assert BJ.read_high_mark(spark, state) == cuts[-1]

@@ -244,3 +244,23 @@ def test_no_nan_in_small_summary(spark):
 
     r = column_summary(df, ["x"]).collect()[0]
     assert r.n == 2 and math.isnan(r.mean) and math.isnan(r.max) and r.min == 1.0
+
+
+def test_unicode_queries_run_where_workers_cannot_import_the_package(sf_small, scratch):
+    """Python workers get the UDF code with each task, so the package need
+    not be importable from the workers' folder."""
+    import subprocess
+    import sys
+
+    repo = os.path.abspath(os.path.join(os.path.dirname(__file__), ".."))
+    script = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from marketlens.session import local_session\n"
+        "from marketlens.plans.baskets import queries as Q\n"
+        "spark = local_session(2)\n"
+        "print(Q.item_spelling_variants(spark, %r).count(), Q.basket_line_quality(spark, %r).count())\n"
+    ) % (repo, sf_small, sf_small)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True, timeout=600)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert out.stdout.strip().split()[-1] == "9"
