@@ -20,7 +20,8 @@ Stateful pieces:
 * Running counts are the sums of the deltas; after each batch the totals of
   the items (or days) it touched are upserted into a keyed result table.
 * The hourly window uses a two-day watermark on ``written_at``: lines later
-  than that are dropped and finished windows are emitted once.
+  than that are dropped and finished windows are emitted once; within an
+  open hour a line counts once.
 """
 
 from __future__ import annotations
@@ -172,15 +173,21 @@ def daily_top_items(stream: DataFrame, counts_table: str, top_table: str, checkp
 def hourly_counts_with_watermark(stream: DataFrame, out_path: str, checkpoint: str, lateness: str = "2 days", available_now: bool = True) -> StreamingQuery:
     """Hourly item counts by write time; lines more than ``lateness`` behind
     the latest write time seen are dropped, and each finished hour is written
-    once (append mode, exactly-once file sink). A line_id counts once within
-    the lateness horizon."""
+    once (append mode, exactly-once file sink).
+
+    A line counts once however often it is loaded: each hour and item keeps
+    the set of (line_id, position) occurrences seen while the hour is open,
+    and its count is that set's size. A batch closes the hours that end at or
+    before its watermark and drops rows at or before the previous batch's
+    watermark, so rows of an hour still open are merged and a repeat of a line
+    arriving after its hour closed is late and dropped.
+    """
     counts = (
         stream.where(F.col("written_at").isNotNull())
         .withWatermark("written_at", lateness)
-        .dropDuplicatesWithinWatermark(["line_id"])
-        .select("written_at", F.explode(basket_items("line")).alias("item"))
+        .select("written_at", "line_id", F.posexplode(basket_items("line")).alias("pos", "item"))
         .groupBy(F.window("written_at", "1 hour").alias("w"), "item")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.size(F.collect_set(F.struct("line_id", "pos"))).cast("long").alias("n"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item", "n")
     )
     return _start(counts, checkpoint, None, output_mode="append", available_now=available_now, sink=lambda w: w.format("parquet").option("path", out_path))

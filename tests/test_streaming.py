@@ -35,13 +35,17 @@ def _split_feed(source: str, table: str, order_col: str, folder: str, parts: int
     return paths
 
 
-def _stage(paths: list[str], folder: str, names: list[str]) -> None:
+def _stage(paths: list[str], folder: str) -> None:
+    """Copy feed files into the stream folder; the file source takes files
+    in modification-time order, so each file gets a later time than the one
+    before."""
     os.makedirs(folder, exist_ok=True)
-    for p in paths:
+    for i, p in enumerate(paths):
         dst = os.path.join(folder, os.path.basename(p))
-        with open(p, "rb") as src, open(dst, "wb") as out:
-            out.write(src.read())
-    assert sorted(os.listdir(folder))[-len(names):] or True
+        if not os.path.exists(dst):
+            with open(p, "rb") as src, open(dst, "wb") as out:
+                out.write(src.read())
+        os.utime(dst, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
 
 
 @pytest.mark.parametrize(
@@ -65,7 +69,7 @@ def test_ingest_survives_restarts(spark, odd_dir, scratch):
     table = os.path.join(scratch, "lines")
     ckpt = os.path.join(scratch, "ckpt")
     for upto in (1, 3, 4):
-        _stage(parts[:upto], feed, [])
+        _stage(parts[:upto], feed)
         q = feeds.ingest_baskets(feeds.basket_stream(spark, feed, "*.parquet", max_files_per_trigger=1), table, ckpt)
         q.awaitTermination()
     result = spark.read.parquet(table).select(*feeds.FEED_COLUMNS)
@@ -78,7 +82,7 @@ def test_counts_and_catalog_survive_restarts(spark, odd_dir, scratch):
     counts, c_ckpt = os.path.join(scratch, "counts"), os.path.join(scratch, "c_ckpt")
     catalog, k_ckpt = os.path.join(scratch, "catalog"), os.path.join(scratch, "k_ckpt")
     for upto in (1, 2, 3):
-        _stage(parts[:upto], feed, [])
+        _stage(parts[:upto], feed)
         feeds.running_item_counts(feeds.basket_stream(spark, feed, "*.parquet", 1), counts, c_ckpt).awaitTermination()
         feeds.catalog_first_seen(feeds.basket_stream(spark, feed, "*.parquet", 1), catalog, k_ckpt).awaitTermination()
     assert_same(spark.read.parquet(counts).select("item", "n"), odd_dir, _sql("streaming_item_counts"))
@@ -95,7 +99,7 @@ def test_listing_upsert_out_of_order(spark, odd_dir, scratch):
     feed = os.path.join(scratch, "feed")
     table, ckpt = os.path.join(scratch, "current"), os.path.join(scratch, "ckpt")
     for upto in (1, 3):
-        _stage(parts[:upto], feed, [])
+        _stage(parts[:upto], feed)
         feeds.upsert_listings(feeds.listing_stream(spark, feed, "*.parquet", 1), table, ckpt).awaitTermination()
     assert_same(spark.read.parquet(table).select(*CURRENT_COLUMNS), odd_dir, _sql("streaming_listing_upsert"))
 
@@ -104,7 +108,7 @@ def test_hourly_watermark_drops_only_late_lines(spark, sf_mid, scratch):
     parts = _split_feed(sf_mid, "basket_lines", "received_at", os.path.join(scratch, "parts"), 4)
     feed = os.path.join(scratch, "feed")
     out, ckpt = os.path.join(scratch, "hourly"), os.path.join(scratch, "ckpt")
-    _stage(parts, feed, [])
+    _stage(parts, feed)
     feeds.hourly_counts_with_watermark(feeds.basket_stream(spark, feed, "*.parquet", 1), out, ckpt).awaitTermination()
     hourly = spark.read.parquet(out)
     rows = hourly.collect()
@@ -114,3 +118,55 @@ def test_hourly_watermark_drops_only_late_lines(spark, sf_mid, scratch):
         assert r.n >= 1
     # No hour is emitted twice.
     assert hourly.select("window_start", "item").distinct().count() == len(rows)
+
+
+def test_hourly_watermark_against_simulation(spark, sf_mid, scratch):
+    """Replay the feed as files in received_at order, one per micro-batch, and
+    compare with a simulation of the watermark. Batch p closes the hours
+    ending at or before (latest write time of batches before p - 2 days);
+    rows are judged late against the mark of the batch before, so a line in
+    batch p is dropped when its write time is at or before (latest write time
+    of batches before p - 1, minus 2 days). Each line counts once; an hour is
+    written once its end is at or before the final watermark."""
+    parts = _split_feed(sf_mid, "basket_lines", "received_at", os.path.join(scratch, "parts"), 4)
+    feed = os.path.join(scratch, "feed")
+    out, ckpt = os.path.join(scratch, "hourly"), os.path.join(scratch, "ckpt")
+    _stage(parts, feed)
+    feeds.hourly_counts_with_watermark(feeds.basket_stream(spark, feed, "*.parquet", 1), out, ckpt).awaitTermination()
+    got = sorted((r.window_start, r.item, r.n) for r in spark.read.parquet(out).collect())
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    views = " UNION ALL ".join(
+        f"SELECT *, {i} AS part FROM read_parquet('{p}')" for i, p in enumerate(parts, start=1)
+    )
+    con.execute(f"CREATE VIEW rows AS SELECT * FROM ({views}) WHERE written_at IS NOT NULL")
+    con.execute(
+        """CREATE VIEW marks AS
+           SELECT p.part, (SELECT max(epoch_us(written_at)) FROM rows r WHERE r.part < p.part - 1) - 2 * 86400000000 AS wm
+           FROM (SELECT DISTINCT part FROM rows) p"""
+    )
+    con.execute(
+        """CREATE VIEW kept AS
+           SELECT r.* FROM rows r JOIN marks m ON r.part = m.part
+           WHERE m.wm IS NULL OR epoch_us(r.written_at) > m.wm"""
+    )
+    final_wm = con.execute("SELECT max(epoch_us(written_at)) - 2 * 86400000000 FROM rows").fetchall()[0][0]
+    expected = con.execute(
+        f"""WITH once AS (
+                SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY part, received_at) AS rn FROM kept) WHERE rn = 1
+            ),
+            items AS (
+                SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', written_at)) AS hour,
+                       unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
+                                   ELSE string_split(rtrim(line, ','), ',') END) AS item
+                FROM once
+            )
+            SELECT hour, item, count(*) AS n FROM items
+            WHERE epoch_us(hour) + 3600000000 <= {final_wm}
+            GROUP BY hour, item"""
+    ).fetchall()
+    exp = sorted(expected)
+    missing = sorted(set(exp) - set(got))
+    extra = sorted(set(got) - set(exp))
+    assert not missing and not extra, (len(got), len(exp), missing[:5], extra[:5])
