@@ -22,9 +22,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.operators.baskets import earliest_per_key, latest_per_key
-from marketlens.session import checkpoint_dir, path_exists
+from marketlens.session import checkpoint_dir, path_exists, read_parquet
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
@@ -39,9 +40,14 @@ def bucket_of(key: str | Sequence[str], n_buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(*[F.col(k) for k in _keys(key)]), F.lit(n_buckets)).cast("int")
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows of a keyed table, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != BUCKET] + [T.StructField(BUCKET, T.IntegerType())])
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows of a keyed table (with the given row schema), without
+    the bucket column; empty when nothing is stored."""
+    return read_parquet(spark, path, _with_bucket(schema)).drop(BUCKET)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -69,7 +75,7 @@ def merge_keyed(
     pick = latest_per_key if keep == "latest" else earliest_per_key
     fresh = updates.withColumn(BUCKET, bucket_of(key, n_buckets))
     if _exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = read_parquet(spark, path, _with_bucket(updates.schema))
         touched = fresh.select(BUCKET).distinct()
         stored = stored.join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
         candidates = stored.unionByName(fresh.select(*columns, BUCKET))
@@ -104,6 +110,6 @@ def append_new_keys(
     columns = rows.columns
     first = earliest_per_key(rows, key, order, columns).withColumn(BUCKET, bucket_of(key, n_buckets))
     if _exists(spark, path):
-        stored_keys = spark.read.parquet(path).select(*_keys(key), BUCKET)
+        stored_keys = read_parquet(spark, path, _with_bucket(rows.schema)).select(*_keys(key), BUCKET)
         first = first.join(stored_keys, [*_keys(key), BUCKET], "left_anti")
     first.write.mode("append").partitionBy(BUCKET).parquet(path)

@@ -17,7 +17,7 @@ from marketlens.operators import baskets as B
 from marketlens.operators.keyed_tables import append_new_keys, merge_keyed, read_keyed
 from marketlens.operators.ranking import SortKey, rank_keys, top_k
 from marketlens.plans.baskets.queries import FEED_COLUMNS, dedup_lines
-from marketlens.session import join_path, path_exists, work_dir
+from marketlens.session import join_path, read_parquet, work_dir
 from marketlens.sources import files
 from marketlens.sources.tables import basket_lines
 
@@ -101,8 +101,9 @@ def basket_text_exports(spark: SparkSession, source_dir: str, out_dir: str | Non
 def dedup_into_table(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
     """Merge the feed into a line table keyed by line_id, each line from its
     earliest load; rerunning with the same input leaves it unchanged."""
-    merge_keyed(spark, table, dedup_lines(feed), "line_id", "received_at", keep="earliest")
-    return read_keyed(spark, table).select(*FEED_COLUMNS)
+    lines = dedup_lines(feed)
+    merge_keyed(spark, table, lines, "line_id", "received_at", keep="earliest")
+    return read_keyed(spark, table, lines.schema).select(*FEED_COLUMNS)
 
 
 def dedup_basket_lines(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
@@ -122,10 +123,8 @@ MARK_SCHEMA = T.StructType([T.StructField("high_mark_micros", T.LongType())])
 def read_high_mark(spark: SparkSession, state_dir: str) -> int | None:
     """The received_at high mark (UTC microseconds) of the last completed
     run, or None before the first."""
-    marks = join_path(state_dir, "marks")
-    if not path_exists(spark, marks):
-        return None
-    return spark.read.schema(MARK_SCHEMA).parquet(marks).agg(F.max("high_mark_micros")).collect()[0][0]
+    marks = read_parquet(spark, join_path(state_dir, "marks"), MARK_SCHEMA)
+    return marks.agg(F.max("high_mark_micros")).collect()[0][0]
 
 
 def _record_high_mark(spark: SparkSession, state_dir: str, mark: int) -> None:
@@ -158,10 +157,7 @@ def daily_refresh_run(spark: SparkSession, feed: DataFrame, state_dir: str, cuto
         new = new.where(received <= F.lit(cutoff_micros))
     lines_table = join_path(state_dir, "lines")
     append_new_keys(spark, lines_table, new, "line_id", "received_at")
-    if path_exists(spark, lines_table):
-        counts = _counts_once(read_keyed(spark, lines_table).select("line"))
-    else:
-        counts = spark.createDataFrame([], "item string, n long")
+    counts = _counts_once(read_keyed(spark, lines_table, new.schema).select("line"))
     try:
         top = write_basket_outputs(counts, join_path(state_dir, "outputs"), k)
         result = spark.createDataFrame(top.collect(), top.schema)
@@ -190,7 +186,8 @@ def basket_daily_refresh(spark: SparkSession, source_dir: str, state_dir: str |
     runs; returns the top-k over the deduplicated lines after the last run."""
     state_dir = state_dir or work_dir(spark, "basket_refresh")
     feed = basket_lines(spark, source_dir)
-    result = daily_refresh_run(spark, feed, state_dir, None) if runs <= 1 else None
-    for cutoff in refresh_cutoffs(feed, runs) if runs > 1 else []:
+    cutoffs = refresh_cutoffs(feed, runs) if runs > 1 else []
+    result = None
+    for cutoff in cutoffs or [None]:
         result = daily_refresh_run(spark, feed, state_dir, cutoff)
     return result

@@ -32,8 +32,9 @@ def latest_listing_snapshot(spark: SparkSession, source_dir: str, table: str | N
     """One current row per listing, the newest scrape winning whatever the
     arrival order; every source column is kept in the table."""
     table = table or join_path(work_dir(spark, "current_listings"), "listings")
-    upsert_snapshots(spark, listings(spark, source_dir), table)
-    return read_keyed(spark, table).select(*CURRENT_COLUMNS)
+    rows = listings(spark, source_dir)
+    upsert_snapshots(spark, rows, table)
+    return read_keyed(spark, table, rows.schema).select(*CURRENT_COLUMNS)
 
 
 def listing_insights_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -30,16 +30,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.items import basket_items, utc_day
 from marketlens.operators.baskets import earliest_per_key, top_order
 from marketlens.operators.keyed_tables import append_new_keys, merge_keyed
 from marketlens.operators.ranking import top_k_per_group
-from marketlens.session import checkpoint_dir, join_path, path_exists
+from marketlens.session import checkpoint_dir, join_path, read_parquet
 from marketlens.sources.schemas import BASKET_LINES, LISTINGS
 
 FEED_COLUMNS = [f.name for f in BASKET_LINES.fields]
+ITEM_DELTA = T.StructType([T.StructField("item", T.StringType()), T.StructField("n", T.LongType())])
+DAY_ITEM_DELTA = T.StructType([T.StructField("day", T.DateType())] + list(ITEM_DELTA.fields))
 
 
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,6 +75,11 @@ def _start(df: DataFrame, checkpoint: str, batch: Callable | None = None, output
 BATCH = "batch_id"
 
 
+def _batched(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table partitioned by batch id, read with its declared schema."""
+    return read_parquet(spark, path, T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())]))
+
+
 def _replace_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
@@ -89,13 +97,13 @@ def claim_new_lines(df: DataFrame, lines_table: str, batch_id: int) -> DataFrame
     returned as read back from there."""
     spark = df.sparkSession
     fresh = earliest_per_key(df.select(*FEED_COLUMNS), "line_id", "received_at", FEED_COLUMNS)
-    if path_exists(spark, lines_table):
-        earlier = spark.read.parquet(lines_table).where(F.col(BATCH) < F.lit(batch_id)).select("line_id")
-        fresh = fresh.join(earlier, "line_id", "left_anti")
+    stored = _batched(spark, lines_table, BASKET_LINES)
+    earlier = stored.where(F.col(BATCH) < F.lit(batch_id)).select("line_id")
+    fresh = fresh.join(earlier, "line_id", "left_anti")
     # Materialise before replacing a partition of the table it was read from.
     fresh = fresh.checkpoint(eager=True)
     _replace_batch_partition(fresh, lines_table, batch_id)
-    return spark.read.parquet(lines_table).where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
+    return _batched(spark, lines_table, BASKET_LINES).where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
 
 
 def ingest_baskets(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -123,9 +131,7 @@ def running_item_counts(stream: DataFrame, table: str, checkpoint: str, availabl
         new_lines = claim_new_lines(df, lines_table, batch_id)
         delta = new_lines.select(F.explode(basket_items("line")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
         _replace_batch_partition(delta, deltas, batch_id)
-        if not path_exists(spark, deltas):
-            return
-        all_deltas = spark.read.parquet(deltas).where(F.col(BATCH) <= F.lit(batch_id))
+        all_deltas = _batched(spark, deltas, ITEM_DELTA).where(F.col(BATCH) <= F.lit(batch_id))
         touched = all_deltas.where(F.col(BATCH) == F.lit(batch_id)).select("item")
         totals = all_deltas.join(touched, "item", "left_semi").groupBy("item").agg(F.sum("n").cast("long").alias("n"))
         merge_keyed(spark, table, totals, "item", "n", keep="latest")
@@ -152,7 +158,7 @@ def daily_top_items(stream: DataFrame, counts_table: str, top_table: str, checkp
             .agg(F.count(F.lit(1)).alias("n"))
         )
         _replace_batch_partition(delta, deltas, batch_id)
-        all_deltas = spark.read.parquet(deltas).where(F.col(BATCH) <= F.lit(batch_id))
+        all_deltas = _batched(spark, deltas, DAY_ITEM_DELTA).where(F.col(BATCH) <= F.lit(batch_id))
         touched = all_deltas.where(F.col(BATCH) == F.lit(batch_id)).select("day").distinct()
         in_touched = all_deltas.join(touched, all_deltas["day"].eqNullSafe(touched["day"]), "left_semi")
         totals = in_touched.groupBy("day", "item").agg(F.sum("n").cast("long").alias("n"))
@@ -220,11 +226,10 @@ def upsert_listings(stream: DataFrame, table: str, checkpoint: str, available_no
     return _start(stream, checkpoint, batch, available_now=available_now)
 
 
-def read_result(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Batch read of a streaming result table (empty when nothing arrived)."""
-    if not path_exists(spark, path):
-        raise FileNotFoundError(path)
-    return spark.read.parquet(path).select(*columns)
+def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Batch read of a streaming result table with the given schema; empty
+    when nothing has arrived yet."""
+    return read_parquet(spark, path, schema).select(*[f.name for f in schema.fields])
 
 
 def result_path(base: str, name: str) -> str:

@@ -10,11 +10,39 @@ folder unless a ``work`` folder is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from marketlens.plans.listings.queries import CURRENT_COLUMNS
 from marketlens.session import join_path, work_dir
+from marketlens.sources.schemas import BASKET_LINES, LISTINGS
 from marketlens.streaming import feeds
 
+ITEM_COUNTS = T.StructType([T.StructField("item", T.StringType()), T.StructField("n", T.LongType())])
+DAILY_TOP = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("item", T.StringType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+HOURLY = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("item", T.StringType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+FIRST_SEEN = T.StructType(
+    [
+        T.StructField("item", T.StringType()),
+        T.StructField("first_received_at", T.TimestampType()),
+        T.StructField("first_line_id", T.LongType()),
+    ]
+)
+CURRENT_LISTINGS = T.StructType([LISTINGS[c] for c in CURRENT_COLUMNS])
+
 
 def _run(query) -> None:
     query.awaitTermination()
@@ -27,7 +55,7 @@ def streaming_basket_ingest(spark: SparkSession, source_dir: str, work: str | No
     work = work or work_dir(spark, "stream_ingest")
     table = join_path(work, "lines")
     _run(feeds.ingest_baskets(feeds.basket_stream(spark, source_dir), table, join_path(work, "checkpoint")))
-    return feeds.read_result(spark, table, feeds.FEED_COLUMNS)
+    return feeds.read_result(spark, table, BASKET_LINES)
 
 
 def streaming_item_counts(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
@@ -35,7 +63,7 @@ def streaming_item_counts(spark: SparkSession, source_dir: str, work: str | None
     work = work or work_dir(spark, "stream_counts")
     table = join_path(work, "counts")
     _run(feeds.running_item_counts(feeds.basket_stream(spark, source_dir), table, join_path(work, "checkpoint")))
-    return feeds.read_result(spark, table, ["item", "n"])
+    return feeds.read_result(spark, table, ITEM_COUNTS)
 
 
 def streaming_daily_top_items(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
@@ -47,7 +75,7 @@ def streaming_daily_top_items(spark: SparkSession, source_dir: str, work: str |
             feeds.basket_stream(spark, source_dir), join_path(work, "counts"), top, join_path(work, "checkpoint")
         )
     )
-    return feeds.read_result(spark, top, ["day", "rank", "item", "n"])
+    return feeds.read_result(spark, top, DAILY_TOP)
 
 
 def streaming_windowed_counts_with_watermark(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
@@ -56,7 +84,7 @@ def streaming_windowed_counts_with_watermark(spark: SparkSession, source_dir: st
     work = work or work_dir(spark, "stream_hourly")
     out = join_path(work, "hourly")
     _run(feeds.hourly_counts_with_watermark(feeds.basket_stream(spark, source_dir), out, join_path(work, "checkpoint")))
-    return spark.read.schema("window_start timestamp, window_end timestamp, item string, n long").parquet(out)
+    return feeds.read_result(spark, out, HOURLY)
 
 
 def streaming_catalog_first_seen(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
@@ -64,7 +92,7 @@ def streaming_catalog_first_seen(spark: SparkSession, source_dir: str, work: str
     work = work or work_dir(spark, "stream_catalog")
     table = join_path(work, "catalog")
     _run(feeds.catalog_first_seen(feeds.basket_stream(spark, source_dir), table, join_path(work, "checkpoint")))
-    return feeds.read_result(spark, table, ["item", "first_received_at", "first_line_id"])
+    return feeds.read_result(spark, table, FIRST_SEEN)
 
 
 def streaming_listing_upsert(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
@@ -72,4 +100,4 @@ def streaming_listing_upsert(spark: SparkSession, source_dir: str, work: str | N
     work = work or work_dir(spark, "stream_listings")
     table = join_path(work, "listings")
     _run(feeds.upsert_listings(feeds.listing_stream(spark, source_dir), table, join_path(work, "checkpoint")))
-    return feeds.read_result(spark, table, CURRENT_COLUMNS)
+    return feeds.read_result(spark, table, CURRENT_LISTINGS)
