@@ -91,10 +91,15 @@ def rank_keys(
             "_off"
         ),
     )
-    earlier_in_part = F.coalesce(
-        F.sum("_w").over(Window.partitionBy("_p").orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0),
-    )
+    if weight is None:
+        # Unit weights: the keys before this one in its partition are exactly
+        # its position there, the low bits of its id; no window is needed.
+        earlier_in_part = F.col("_rid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    else:
+        earlier_in_part = F.coalesce(
+            F.sum("_w").over(Window.partitionBy("_p").orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        )
     ranked = (
         ordered.withColumn("_before", earlier_in_part)
         .join(F.broadcast(offsets), "_p")

@@ -264,3 +264,16 @@ def test_unicode_queries_run_where_workers_cannot_import_the_package(sf_small, s
     out = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True, timeout=600)
     assert out.returncode == 0, out.stderr[-2000:]
     assert out.stdout.strip().split()[-1] == "9"
+
+
+def test_rank_keys_with_unit_weights_is_row_number(spark):
+    from marketlens.operators.ranking import rank_keys
+
+    rng = random.Random(7)
+    rows = list({(rng.randint(1, 30), "".join(rng.choice("abc") for _ in range(3))) for _ in range(2000)})
+    df = spark.createDataFrame(rows, "n long, item string").repartition(9)
+    order = [SortKey("n", ascending=False), SortKey("item", ascending=True)]
+    ours = {(r.n, r.item): r.rank for r in rank_keys(df, order, name="rank").collect()}
+    w = Window.orderBy(F.col("n").desc(), F.col("item").asc())
+    theirs = {(r.n, r.item): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert ours == theirs
