@@ -72,5 +72,7 @@ def hours_between(later: str | Column, earlier: str | Column) -> Column:
 
 
 def is_ascii(text: str | Column) -> Column:
-    """True when the text holds only ASCII characters (always NFC)."""
-    return ~_col(text).rlike("[^\\x00-\\x7F]")
+    """True when the text holds only ASCII characters (always NFC): in UTF-8
+    only ASCII characters take one byte each."""
+    text = _col(text)
+    return F.octet_length(text) == F.length(text)

@@ -146,43 +146,56 @@ LINE_ISSUES = [
 ]
 
 
-def line_issue_flags(line: str | Column = "line", long_line_fields: int = 100) -> dict[str, Column]:
-    """Boolean expressions for every issue except ``not_nfc``.
-
-    ``s`` is the line without one final carriage return.
-    """
-    raw = F.col(line) if isinstance(line, str) else line
-    s = without_final_cr(raw)
-    body = strip_trailing_commas(s)
-    commas_only = (s != F.lit("")) & s.rlike("^,+\\z")
+def line_issue_flags(raw: str = "_raw", s: str = "_s", body: str = "_body", long_line_fields: int = 100) -> dict[str, Column]:
+    """Boolean expressions for every issue except ``not_nfc``, over three
+    columns: the raw line, ``s`` (the line without one final carriage
+    return) and ``body`` (``s`` without its trailing commas). Only plain
+    string tests, no regular expressions."""
+    raw_c, s_c, body_c = F.col(raw), F.col(s), F.col(body)
+    commas_only = (s_c != F.lit("")) & (body_c == F.lit(""))
     return {
         "all_rows": F.lit(True),
-        "empty_line": s == F.lit(""),
+        "empty_line": s_c == F.lit(""),
         "commas_only": commas_only,
-        "carriage_return": raw.endswith("\r"),
-        "trailing_comma": s.endswith(",") & ~commas_only,
-        "empty_field": (body != F.lit("")) & (body.startswith(",") | body.contains(",,")),
-        "padded_item": s.rlike("(^|,) ") | s.rlike(" (,|\\z)"),
-        "long_line": comma_count(s) + 1 > F.lit(long_line_fields),
+        "carriage_return": raw_c.endswith("\r"),
+        "trailing_comma": s_c.endswith(",") & ~commas_only,
+        "empty_field": (body_c != F.lit("")) & (body_c.startswith(",") | body_c.contains(",,")),
+        "padded_item": s_c.startswith(" ") | s_c.endswith(" ") | s_c.contains(", ") | s_c.contains(" ,"),
+        "long_line": comma_count(s_c) + 1 > F.lit(long_line_fields),
     }
 
 
+def with_line_parts(lines: DataFrame, line: str = "line") -> DataFrame:
+    """The raw line, ``s`` and ``body`` as computed once per row."""
+    s = without_final_cr(line)
+    return lines.select(F.col(line).alias("_raw"), s.alias("_s")).withColumn("_body", strip_trailing_commas("_s"))
+
+
 def line_quality(lines: DataFrame, line: str = "line") -> DataFrame:
     """Rows showing each kind of malformed basket text (issue, n_rows).
 
     One aggregation pass counts the expression-based issues. ``not_nfc`` needs
-    Unicode normalisation, which Spark lacks: it is evaluated in Python only
-    once per distinct non-ASCII line (ASCII text is always NFC), weighted by
-    how many rows carry that line.
+    Unicode normalisation, which Spark lacks. A comma takes no part in
+    canonical composition or reordering, so a line is NFC exactly when each
+    of its comma-separated fields is. The NFC test therefore runs in Python
+    once per distinct non-ASCII field (ASCII text is always NFC), a
+    catalogue-sized set; rows are then flagged by a semi-join of their fields
+    against the non-NFC ones.
     """
-    flags = line_issue_flags(line)
-    counted = lines.agg(*[F.sum(cond.cast("long")).alias(name) for name, cond in flags.items()])
+    flags = line_issue_flags()
+    counted = with_line_parts(lines, line).agg(*[F.sum(cond.cast("long")).alias(name) for name, cond in flags.items()])
+    non_ascii = lines.where(~is_ascii(line)).select(F.col(line).alias("_line"))
+    fields = F.explode(F.split(F.col("_line"), ",", -1)).alias("_field")
+    not_nfc_fields = (
+        non_ascii.select(fields)
+        .where(~is_ascii("_field"))
+        .distinct()
+        .where(~is_nfc(F.col("_field")))
+    )
+    occurrences = non_ascii.select(F.monotonically_increasing_id().alias("_rid"), fields)
     not_nfc_rows = (
-        lines.where(~is_ascii(line))
-        .groupBy(F.col(line).alias("_line"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(~is_nfc(F.col("_line")))
-        .agg(F.sum("_rows"))
+        occurrences.join(not_nfc_fields, "_field", "left_semi")
+        .agg(F.countDistinct("_rid"))
         .scalar()
     )
     wide = counted.withColumn("not_nfc", not_nfc_rows)

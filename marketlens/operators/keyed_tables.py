@@ -54,6 +54,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
+def _by_bucket(rows: DataFrame, n_buckets: int, key, order: str, columns: list[str], pick) -> DataFrame:
+    """One row per key, computed after hash-partitioning on the bucket, so
+    every task holds whole buckets and writes one file per bucket it holds
+    (the bucket is a function of the key, so grouping by bucket and key is
+    grouping by key)."""
+    return pick(rows.repartition(n_buckets, BUCKET), [BUCKET, *_keys(key)], order, columns)
+
+
 def merge_keyed(
     spark: SparkSession,
     path: str,
@@ -74,18 +82,20 @@ def merge_keyed(
     columns = updates.columns
     pick = latest_per_key if keep == "latest" else earliest_per_key
     fresh = updates.withColumn(BUCKET, bucket_of(key, n_buckets))
-    if _exists(spark, path):
+    existing = _exists(spark, path)
+    if existing:
         stored = read_parquet(spark, path, _with_bucket(updates.schema))
         touched = fresh.select(BUCKET).distinct()
         stored = stored.join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
         candidates = stored.unionByName(fresh.select(*columns, BUCKET))
     else:
         candidates = fresh
-    merged = pick(candidates.drop(BUCKET), key, order, columns).withColumn(BUCKET, bucket_of(key, n_buckets))
-    # Materialise the merge in the shared checkpoint folder before replacing
-    # the buckets it was read from.
-    checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = _by_bucket(candidates, n_buckets, key, order, [*columns, BUCKET], pick)
+    if existing:
+        # Materialise the merge in the shared checkpoint folder before
+        # replacing the buckets it was read from.
+        checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -108,7 +118,7 @@ def append_new_keys(
     appended. Stored rows are never changed.
     """
     columns = rows.columns
-    first = earliest_per_key(rows, key, order, columns).withColumn(BUCKET, bucket_of(key, n_buckets))
+    first = _by_bucket(rows.withColumn(BUCKET, bucket_of(key, n_buckets)), n_buckets, key, order, [*columns, BUCKET], earliest_per_key)
     if _exists(spark, path):
         stored_keys = read_parquet(spark, path, _with_bucket(rows.schema)).select(*_keys(key), BUCKET)
         first = first.join(stored_keys, [*_keys(key), BUCKET], "left_anti")
