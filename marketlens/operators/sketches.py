@@ -4,9 +4,11 @@ All three are mergeable sketches that Spark builds per partition and merges
 in the final aggregation, so memory per task is bounded by the sketch size,
 never by the data or by a hot group.
 
-* Distinct counts: HyperLogLog++ (``approx_count_distinct``) with relative
-  standard deviation ``rsd``; the estimate lies within 5 x rsd of the truth
-  with overwhelming probability.
+* Distinct counts: the HyperLogLog sketch (``hll_sketch_agg``) with
+  ``2 ** lg_k`` registers; its relative standard error is about
+  1.04 / sqrt(2 ** lg_k), 0.8% for the default lg_k = 14, so a 5% bound is
+  about six standard errors. Small sets are counted exactly, and the binary
+  sketches can be kept and unioned later (``hll_union_agg``).
 * Heavy hitters: the frequent-items sketch behind ``approx_top_k``. With
   ``max_items_tracked`` m the counts it reports are off by at most about
   3.5 N / m' (m' the map size, the power of two above m / 0.75), which for the
@@ -22,14 +24,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_RSD = 0.01
+DEFAULT_LG_K = 14
 DEFAULT_TRACKED = 10_000
 DEFAULT_ACCURACY = 10_000
 
 
-def approx_distinct(values: Column, rsd: float = DEFAULT_RSD) -> Column:
+def approx_distinct(values: Column, lg_k: int = DEFAULT_LG_K) -> Column:
     """Estimated distinct non-null values, as BIGINT."""
-    return F.approx_count_distinct(values, rsd).cast("long")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(values, lg_k)).cast("long")
 
 
 def heavy_hitters(df: DataFrame, column: str, k: int, max_items_tracked: int = DEFAULT_TRACKED) -> DataFrame:

@@ -162,20 +162,20 @@ def store_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_catalog_size(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct items (HyperLogLog++)."""
+def approx_catalog_size(spark: SparkSession, source_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated number of distinct items (HyperLogLog sketch)."""
     items = basket_lines(spark, source_dir).select(F.explode(B.basket_items("line")).alias("item"))
-    return items.agg(approx_distinct(F.col("item"), rsd).alias("n_items_estimate"))
+    return items.agg(approx_distinct(F.col("item"), lg_k).alias("n_items_estimate"))
 
 
-def approx_store_catalog_size(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_store_catalog_size(spark: SparkSession, source_dir: str, lg_k: int = 14) -> DataFrame:
     """Exact rows and estimated distinct items per store."""
     lines = basket_lines(spark, source_dir)
     occ = lines.select("store_code", F.posexplode_outer(B.basket_items("line")).alias("_pos", "item"))
     first_of_row = F.col("_pos").isNull() | (F.col("_pos") == 0)
     return occ.groupBy("store_code").agg(
         F.sum(first_of_row.cast("long")).alias("n_rows"),
-        approx_distinct(F.col("item"), rsd).alias("n_items_estimate"),
+        approx_distinct(F.col("item"), lg_k).alias("n_items_estimate"),
     )
 
 
