@@ -123,3 +123,53 @@ def append_new_keys(
         stored_keys = read_parquet(spark, path, _with_bucket(rows.schema)).select(*_keys(key), BUCKET)
         first = first.join(stored_keys, [*_keys(key), BUCKET], "left_anti")
     first.write.mode("append").partitionBy(BUCKET).parquet(path)
+
+
+# --- claims by run ---------------------------------------------------------
+# A claim table holds rows partitioned by the run (or streaming batch) that
+# first added their key. A run replaces only its own partition, and computes
+# what it claims against earlier runs only, so repeating a run rewrites
+# identical data.
+
+RUN = "run_id"
+
+
+def _claims_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != RUN] + [T.StructField(RUN, T.LongType())])
+
+
+def read_claims(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every claimed row with its ``run_id`` (empty when nothing is claimed)."""
+    return read_parquet(spark, path, _claims_schema(schema))
+
+
+def replace_run(df: DataFrame, path: str, run_id: int) -> None:
+    """Write ``df`` as the partition of run ``run_id``, replacing it."""
+    (
+        df.withColumn(RUN, F.lit(run_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(RUN)
+        .parquet(path)
+    )
+
+
+def claim_new_keys(rows: DataFrame, path: str, key: str | Sequence[str], order: str, run_id: int) -> DataFrame:
+    """Claim for run ``run_id`` the keys of ``rows`` that no earlier run
+    claimed: the row with the smallest ``order`` per new key is written as the
+    run's partition of the claim table (replacing it) and returned as read
+    back from there."""
+    spark = rows.sparkSession
+    columns = rows.columns
+    fresh = earliest_per_key(rows, key, order, columns)
+    earlier = read_claims(spark, path, rows.schema).where(F.col(RUN) < F.lit(run_id)).select(*_keys(key))
+    fresh = fresh.join(earlier, _keys(key), "left_anti")
+    # Materialise before replacing a partition of the table it was read from.
+    checkpoint_dir(spark)
+    replace_run(fresh.checkpoint(eager=True), path, run_id)
+    return read_claims(spark, path, rows.schema).where(F.col(RUN) == F.lit(run_id)).drop(RUN)
+
+
+def run_ids(spark: SparkSession, path: str, schema: T.StructType) -> list[int]:
+    """The runs present in a run-partitioned table (one value per run)."""
+    return sorted(r[0] for r in read_claims(spark, path, schema).select(RUN).distinct().collect())

@@ -14,11 +14,12 @@ from pyspark.sql import types as T
 
 from marketlens.functions.items import pair_text
 from marketlens.operators import baskets as B
-from marketlens.operators.keyed_tables import append_new_keys, merge_keyed, read_keyed
+from marketlens.operators.keyed_tables import RUN, claim_new_keys, merge_keyed, read_claims, read_keyed, replace_run, run_ids
 from marketlens.operators.ranking import SortKey, rank_keys, top_k
 from marketlens.plans.baskets.queries import FEED_COLUMNS, dedup_lines
-from marketlens.session import join_path, read_parquet, work_dir
+from marketlens.session import checkpoint_dir, join_path, read_parquet, work_dir
 from marketlens.sources import files
+from marketlens.sources.schemas import BASKET_LINES
 from marketlens.sources.tables import basket_lines
 
 TOP_K = 5
@@ -137,27 +138,47 @@ def _latest_micros(feed: DataFrame) -> int | None:
     return feed.agg(F.max(F.unix_micros("received_at"))).collect()[0][0]
 
 
+DELTA_SCHEMA = T.StructType([T.StructField("item", T.StringType()), T.StructField("n", T.LongType())])
+
+
+def _repair_deltas(spark: SparkSession, lines_table: str, deltas_table: str, schema: T.StructType) -> None:
+    """Give every run that claimed lines its item-count delta. A run that
+    failed after claiming gets its delta here, from its claimed lines."""
+    missing = set(run_ids(spark, lines_table, schema)) - set(run_ids(spark, deltas_table, DELTA_SCHEMA))
+    for run in sorted(missing):
+        lines = read_claims(spark, lines_table, schema).where(F.col(RUN) == F.lit(run)).select("line")
+        replace_run(B.item_counts(lines), deltas_table, run)
+
+
 def daily_refresh_run(spark: SparkSession, feed: DataFrame, state_dir: str, cutoff_micros: int | None = None, k: int = TOP_K) -> DataFrame:
     """One scheduled run: load feed rows received after the last high mark up
-    to the cut-off (inclusive; default: everything), add lines not stored
-    yet, rewrite catalogue, size and top-k over all stored lines, and only
-    then record the new high mark. Returns the top-k rows.
-
-    A failed or repeated run is safe: lines already stored are skipped by
-    line_id, outputs are rewritten whole, and the mark moves last.
+    to the cut-off (inclusive; default: everything), store the lines no
+    earlier run stored, rewrite catalogue, size and top-k, and only then
+    record the new high mark. Returns the top-k rows.
+
+    Work is incremental: a run claims its new lines in a partition of the
+    line table named by its cut-off and adds an item-count delta; the outputs
+    are the summed deltas. A failed or repeated run is safe: claims are
+    computed against earlier runs only and replace the run's own partition,
+    deltas missing after a failure are rebuilt from the claims, outputs are
+    rewritten whole, and the mark moves last.
     """
     mark = read_high_mark(spark, state_dir)
     if cutoff_micros is None:
         cutoff_micros = _latest_micros(feed)
+    lines_table = join_path(state_dir, "lines")
+    deltas_table = join_path(state_dir, "deltas")
     received = F.unix_micros("received_at")
     new = feed.select(*FEED_COLUMNS)
     if mark is not None:
         new = new.where(received > F.lit(mark))
     if cutoff_micros is not None:
         new = new.where(received <= F.lit(cutoff_micros))
-    lines_table = join_path(state_dir, "lines")
-    append_new_keys(spark, lines_table, new, "line_id", "received_at")
-    counts = _counts_once(read_keyed(spark, lines_table, new.schema).select("line"))
+        checkpoint_dir(spark)
+        claim_new_keys(new, lines_table, "line_id", "received_at", cutoff_micros)
+    _repair_deltas(spark, lines_table, deltas_table, new.schema)
+    totals = read_claims(spark, deltas_table, DELTA_SCHEMA).groupBy("item").agg(F.sum("n").cast("long").alias("n"))
+    counts = totals.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         top = write_basket_outputs(counts, join_path(state_dir, "outputs"), k)
         result = spark.createDataFrame(top.collect(), top.schema)
@@ -168,6 +189,11 @@ def daily_refresh_run(spark: SparkSession, feed: DataFrame, state_dir: str, cuto
     return result
 
 
+def stored_lines(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The lines the refresh runs have stored, one per line_id."""
+    return read_claims(spark, join_path(state_dir, "lines"), BASKET_LINES).select(*FEED_COLUMNS)
+
+
 def refresh_cutoffs(feed: DataFrame, runs: int) -> list[int]:
     """Cut-offs (UTC microseconds) splitting the feed's received_at range into
     ``runs`` runs of about equal row counts, ending at the latest row."""

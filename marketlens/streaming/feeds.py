@@ -12,8 +12,8 @@ Stateful pieces:
 * Each ``line_id`` counts once, from its earliest load. A batch claims its
   new lines: the earliest row per line_id within the batch, minus lines that
   earlier batches claimed (an anti-join on line_id). Claims are written to a
-  line table partitioned by batch id, and the batch's count deltas to a delta
-  table partitioned the same way. Both writes replace only that batch's
+  line table partitioned by batch id (``run_id``), and the batch's count
+  deltas to a delta table partitioned the same way. Both writes replace only that batch's
   partition, so a batch replayed after a failure rewrites identical data:
   exactly-once without relying on row order inside a batch. Redeliveries can
   come days later, so this state is not bounded by a watermark.
@@ -34,8 +34,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.items import basket_items, utc_day
-from marketlens.operators.baskets import earliest_per_key, top_order
-from marketlens.operators.keyed_tables import append_new_keys, merge_keyed
+from marketlens.operators.baskets import top_order
+from marketlens.operators.keyed_tables import RUN, append_new_keys, claim_new_keys, merge_keyed, read_claims, replace_run
 from marketlens.operators.ranking import top_k_per_group
 from marketlens.session import checkpoint_dir, join_path, read_parquet
 from marketlens.sources.schemas import BASKET_LINES, LISTINGS
@@ -72,38 +72,10 @@ def _start(df: DataFrame, checkpoint: str, batch: Callable | None = None, output
     return writer.start()
 
 
-BATCH = "batch_id"
-
-
-def _batched(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table partitioned by batch id, read with its declared schema."""
-    return read_parquet(spark, path, T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())]))
-
-
-def _replace_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
-
-
 def claim_new_lines(df: DataFrame, lines_table: str, batch_id: int) -> DataFrame:
     """The lines this batch adds: the earliest row per line_id in the batch,
-    less lines claimed by earlier batches. Written to ``lines_table`` under
-    this batch's partition (replacing it, so replays are harmless) and
-    returned as read back from there."""
-    spark = df.sparkSession
-    fresh = earliest_per_key(df.select(*FEED_COLUMNS), "line_id", "received_at", FEED_COLUMNS)
-    stored = _batched(spark, lines_table, BASKET_LINES)
-    earlier = stored.where(F.col(BATCH) < F.lit(batch_id)).select("line_id")
-    fresh = fresh.join(earlier, "line_id", "left_anti")
-    # Materialise before replacing a partition of the table it was read from.
-    fresh = fresh.checkpoint(eager=True)
-    _replace_batch_partition(fresh, lines_table, batch_id)
-    return _batched(spark, lines_table, BASKET_LINES).where(F.col(BATCH) == F.lit(batch_id)).drop(BATCH)
+    less lines claimed by earlier batches (see ``claim_new_keys``)."""
+    return claim_new_keys(df.select(*FEED_COLUMNS), lines_table, "line_id", "received_at", batch_id)
 
 
 def ingest_baskets(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -130,9 +102,9 @@ def running_item_counts(stream: DataFrame, table: str, checkpoint: str, availabl
         checkpoint_dir(spark)
         new_lines = claim_new_lines(df, lines_table, batch_id)
         delta = new_lines.select(F.explode(basket_items("line")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-        _replace_batch_partition(delta, deltas, batch_id)
-        all_deltas = _batched(spark, deltas, ITEM_DELTA).where(F.col(BATCH) <= F.lit(batch_id))
-        touched = all_deltas.where(F.col(BATCH) == F.lit(batch_id)).select("item")
+        replace_run(delta, deltas, batch_id)
+        all_deltas = read_claims(spark, deltas, ITEM_DELTA).where(F.col(RUN) <= F.lit(batch_id))
+        touched = all_deltas.where(F.col(RUN) == F.lit(batch_id)).select("item")
         totals = all_deltas.join(touched, "item", "left_semi").groupBy("item").agg(F.sum("n").cast("long").alias("n"))
         merge_keyed(spark, table, totals, "item", "n", keep="latest")
 
@@ -157,9 +129,9 @@ def daily_top_items(stream: DataFrame, counts_table: str, top_table: str, checkp
             .groupBy("day", "item")
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        _replace_batch_partition(delta, deltas, batch_id)
-        all_deltas = _batched(spark, deltas, DAY_ITEM_DELTA).where(F.col(BATCH) <= F.lit(batch_id))
-        touched = all_deltas.where(F.col(BATCH) == F.lit(batch_id)).select("day").distinct()
+        replace_run(delta, deltas, batch_id)
+        all_deltas = read_claims(spark, deltas, DAY_ITEM_DELTA).where(F.col(RUN) <= F.lit(batch_id))
+        touched = all_deltas.where(F.col(RUN) == F.lit(batch_id)).select("day").distinct()
         in_touched = all_deltas.join(touched, all_deltas["day"].eqNullSafe(touched["day"]), "left_semi")
         totals = in_touched.groupBy("day", "item").agg(F.sum("n").cast("long").alias("n"))
         merge_keyed(spark, counts_table, totals, ["day", "item"], "n", keep="latest")

@@ -76,8 +76,7 @@ def test_daily_refresh_in_runs_with_repeats(spark, odd_dir, scratch):
         top = BJ.daily_refresh_run(spark, feed, state, c)
     top = BJ.daily_refresh_run(spark, feed, state, cuts[-1])  # rerun after the end
     assert_same(top, odd_dir, _sql(BQ, "basket_daily_refresh"))
-    stored = spark.read.parquet(os.path.join(state, "lines")).drop("bucket")
-    assert_same(stored.select(*BQ.FEED_COLUMNS), odd_dir, _sql(BQ, "dedup_basket_lines"))
+    assert_same(BJ.stored_lines(spark, state), odd_dir, _sql(BQ, "dedup_basket_lines"))
 
 
 def test_latest_snapshot_merge_is_idempotent(spark, odd_dir, scratch):
@@ -127,19 +126,21 @@ def test_normalise_helper_orders_rows():
 
 
 def test_daily_refresh_after_a_failed_run(spark, odd_dir, scratch):
-    """A run that stored its new lines but died before writing outputs and
-    recording its mark is simply repeated; no line is stored twice."""
-    from marketlens.operators.keyed_tables import append_new_keys
+    """A run that claimed its new lines but died before its count delta,
+    outputs and mark is repeated, here with a later cut-off; no line is
+    stored or counted twice, and none is lost."""
+    from marketlens.operators.keyed_tables import claim_new_keys
 
     state = os.path.join(scratch, "refresh")
     feed = basket_lines(spark, odd_dir)
-    cuts = BJ.refresh_cutoffs(feed, 2)
+    cuts = BJ.refresh_cutoffs(feed, 3)
     first = feed.where(f"unix_micros(received_at) <= {cuts[0]}").select(*BQ.FEED_COLUMNS)
-    append_new_keys(spark, os.path.join(state, "lines"), first, "line_id", "received_at")
+    claim_new_keys(first, os.path.join(state, "lines"), "line_id", "received_at", cuts[0])
     assert BJ.read_high_mark(spark, state) is None
-    for c in cuts:
+    for c in cuts[1:]:
         top = BJ.daily_refresh_run(spark, feed, state, c)
     assert_same(top, odd_dir, _sql(BQ, "basket_daily_refresh"))
-    stored = spark.read.parquet(os.path.join(state, "lines")).drop("bucket")
+    stored = BJ.stored_lines(spark, state)
     assert stored.count() == stored.select("line_id").distinct().count()
+    assert_same(stored, odd_dir, _sql(BQ, "dedup_basket_lines"))
     assert BJ.read_high_mark(spark, state) == cuts[-1]
