@@ -277,3 +277,16 @@ def test_rank_keys_with_unit_weights_is_row_number(spark):
     w = Window.orderBy(F.col("n").desc(), F.col("item").asc())
     theirs = {(r.n, r.item): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert ours == theirs
+
+
+def test_no_unpartitioned_window_over_data_rows(spark, sf_small):
+    """A window without a partition clause runs in one task; the only one
+    allowed is over the per-partition weight totals of the ranking."""
+    from marketlens.plans.listings import queries as LQ
+
+    for df in [LQ.listing_ranks(spark, sf_small), LQ.best_by_weighted_rank(spark, sf_small), BQ.item_counts(spark, sf_small)]:
+        windows = [line for line in _plan(df).splitlines() if "Window [" in line]
+        assert windows
+        for line in windows:
+            if ", [], [" in line:
+                assert "_pw" in line, line
