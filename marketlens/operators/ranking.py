@@ -100,6 +100,8 @@ def rank_keys(
             F.sum("_w").over(Window.partitionBy("_p").orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         )
+    # One offset per partition of the sorted keys: broadcasting it is bounded
+    # by the partition count, not by the data.
     ranked = (
         ordered.withColumn("_before", earlier_in_part)
         .join(F.broadcast(offsets), "_p")
@@ -110,9 +112,8 @@ def rank_keys(
         renamed = starts.select(*[F.col(b).alias(f"_g{i}") for i, b in enumerate(by)], "_start")
         cond = _null_safe_join_condition(ranked, renamed, list(by), [f"_g{i}" for i in range(len(by))])
         ranked = ranked.join(renamed, cond).withColumn("_before", F.col("_before") - F.col("_start"))
-    return ranked.withColumn(name, (F.col("_before") + 1).cast("long")).drop("_w", "_rid", "_p", "_off", "_before", "_start", *[
-        f"_g{i}" for i in range(len(by))
-    ])
+    helpers = ["_w", "_rid", "_p", "_off", "_before", "_start", *[f"_g{i}" for i in range(len(by))]]
+    return ranked.withColumn(name, (F.col("_before") + 1).cast("long")).drop(*helpers)
 
 
 def rank_table(
