@@ -55,11 +55,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _by_bucket(rows: DataFrame, n_buckets: int, key, order: str, columns: list[str], pick) -> DataFrame:
-    """One row per key, computed after hash-partitioning on the bucket, so
-    every task holds whole buckets and writes one file per bucket it holds
-    (the bucket is a function of the key, so grouping by bucket and key is
-    grouping by key)."""
-    return pick(rows.repartition(n_buckets, BUCKET), [BUCKET, *_keys(key)], order, columns)
+    """One row per key (the bucket is a function of the key, so grouping by
+    bucket and key is grouping by key), then hash-partitioned on the bucket so
+    every task holds whole buckets and writes one file per bucket it holds.
+
+    The pick is a partial-then-final aggregation, so copies of a hot key
+    collapse in each map task before any shuffle; only one row per key is
+    moved to its bucket."""
+    return pick(rows, [BUCKET, *_keys(key)], order, columns).repartition(n_buckets, BUCKET)
 
 
 def merge_keyed(

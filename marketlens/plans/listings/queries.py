@@ -173,9 +173,9 @@ def latest_snapshots(rows: DataFrame) -> DataFrame:
 def listing_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price and review-count changes between consecutive snapshots."""
     rows = listings(spark, source_dir).select("listing_id", "scraped_at", "price", "number_of_reviews")
-    # One hash partitioning by listing serves both the de-duplication and
-    # the per-listing window.
-    snaps = rows.repartition("listing_id").dropDuplicates(["listing_id", "scraped_at"])
+    # Copies collapse in each map task (partial aggregation) before the
+    # shuffle, so a listing with many copies does not load one task.
+    snaps = rows.dropDuplicates(["listing_id", "scraped_at"])
     w = Window.partitionBy("listing_id").orderBy("scraped_at")
     return (
         snaps.select(
@@ -205,7 +205,7 @@ def neighbourhood_price_trend(spark: SparkSession, source_dir: str) -> DataFrame
     """Per neighbourhood (of the newer snapshot): snapshot pairs with both
     prices, how many rose, fell or held, and the mean price change."""
     rows = listings(spark, source_dir).select("listing_id", "scraped_at", "neighbourhood", "price")
-    snaps = rows.repartition("listing_id").dropDuplicates(["listing_id", "scraped_at"])
+    snaps = rows.dropDuplicates(["listing_id", "scraped_at"])
     w = Window.partitionBy("listing_id").orderBy("scraped_at")
     change = F.col("price") - F.lag("price").over(w)
     pairs = snaps.select("neighbourhood", change.alias("price_change")).where(F.col("price_change").isNotNull())

@@ -290,3 +290,23 @@ def test_no_unpartitioned_window_over_data_rows(spark, sf_small):
         for line in windows:
             if ", [], [" in line:
                 assert "_pw" in line, line
+
+
+def test_copies_collapse_before_the_shuffle(spark, sf_small):
+    """De-duplication and counting plan a partial aggregation below the
+    first exchange, so a key with a third of all rows costs one row per map
+    task."""
+    from marketlens.plans.listings import queries as LQ
+    from marketlens.sources.tables import basket_lines, listings
+
+    frames = [
+        BQ.dedup_lines(basket_lines(spark, sf_small)),
+        LQ.latest_snapshots(listings(spark, sf_small)),
+        LQ.listing_snapshot_changes(spark, sf_small),
+        BQ.store_catalog_size(spark, sf_small),
+        BQ.top_items_per_store(spark, sf_small),
+    ]
+    for df in frames:
+        plan = _plan(df)
+        leaf_side = plan[plan.rfind("Exchange"):]
+        assert "partial_" in leaf_side or "WindowGroupLimit" in leaf_side, plan
