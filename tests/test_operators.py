@@ -310,3 +310,15 @@ def test_copies_collapse_before_the_shuffle(spark, sf_small):
         plan = _plan(df)
         leaf_side = plan[plan.rfind("Exchange"):]
         assert "partial_" in leaf_side or "WindowGroupLimit" in leaf_side, plan
+
+
+def test_command_line_finds_queries_and_jobs():
+    from marketlens.__main__ import find_query
+    from marketlens.plans.baskets import jobs as BJ
+    from marketlens.streaming import queries as SQ
+
+    assert find_query("basket_top_items") is BQ.basket_top_items
+    assert find_query("basket_stats_job") is BJ.basket_stats_job
+    assert find_query("streaming_item_counts") is SQ.streaming_item_counts
+    with pytest.raises(SystemExit):
+        find_query("dedup_lines")
