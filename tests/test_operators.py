@@ -322,3 +322,35 @@ def test_command_line_finds_queries_and_jobs():
     assert find_query("streaming_item_counts") is SQ.streaming_item_counts
     with pytest.raises(SystemExit):
         find_query("dedup_lines")
+
+
+def test_hot_keys_keep_results_whole(spark, scratch):
+    """A third of the rows share one sort value, one line key and one store;
+    ranks, merges and per-store top items still match a brute-force count."""
+    from collections import Counter
+
+    from marketlens.operators.keyed_tables import merge_keyed, read_keyed
+
+    rng = random.Random(11)
+    n = 3000
+    values = [7.0 if i % 3 == 0 else float(rng.randint(0, 200)) for i in range(n)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double").repartition(12)
+    ours = {r.id: r.r for r in rank_rows(df, [SortKey("v", ascending=False)], name="r").collect()}
+    for i, v in enumerate(values):
+        assert ours[i] == 1 + sum(1 for w in values if w > v)
+
+    # One line key copied a thousand times among distinct lines.
+    rows = [(1, i, "hot") for i in range(1000)] + [(k, 5, f"line{k}") for k in range(2, 2001)]
+    updates = spark.createDataFrame(rows, "line_id long, t long, line string").repartition(8)
+    table = os.path.join(scratch, "keyed")
+    merge_keyed(spark, table, updates, "line_id", "t", keep="earliest", n_buckets=16)
+    stored = {r.line_id: (r.t, r.line) for r in read_keyed(spark, table, updates.schema).collect()}
+    assert len(stored) == 2000 and stored[1] == (0, "hot")
+
+    stores = [("hot" if i % 3 == 0 else f"s{i % 7}", ",".join(rng.choice("abcdef") for _ in range(3))) for i in range(n)]
+    lines = spark.createDataFrame(stores, "store_code string, line string").repartition(9)
+    got = {(r.store_code, r.rank): (r.item, r.n) for r in B.top_items_per_group(lines, ["store_code"], k=3).collect()}
+    for store in {s for s, _ in stores}:
+        counts = Counter(item for s, line in stores if s == store for item in line.split(","))
+        expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+        assert [got[(store, r)] for r in (1, 2, 3)] == expected
