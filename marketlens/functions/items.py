@@ -66,6 +66,12 @@ def utc_day(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def week_start(day: str | Column) -> Column:
+    """The Monday starting the ISO week of a date (no time zone involved)."""
+    day = _col(day)
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+
+
 def hours_between(later: str | Column, earlier: str | Column) -> Column:
     """``later - earlier`` in hours, as a double with microsecond precision."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(MICROS_PER_HOUR))

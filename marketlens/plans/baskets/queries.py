@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.items import hours_between, utc_day
+from marketlens.functions.items import hours_between, utc_day, week_start
 from marketlens.operators import baskets as B
 from marketlens.operators.sketches import approx_distinct, heavy_hitters
 from marketlens.sources.tables import basket_lines
@@ -82,6 +82,33 @@ def daily_item_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.item_counts(lines, by=["day"])
 
 
+def weekly_item_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each item's share of baskets per week written (weeks start on Monday,
+    UTC), to watch the top items drift. Each line counts once, from its
+    earliest load; lines without a write time form a week of their own (null).
+
+    Columns: week_start, item, n_baskets (lines of the week holding the item),
+    n_week_baskets (lines of the week) and share = n_baskets / n_week_baskets.
+    """
+    lines = dedup_lines(basket_lines(spark, source_dir)).select(
+        week_start(utc_day("written_at")).alias("week_start"), "line_id", "line"
+    )
+    per_week = lines.groupBy("week_start").agg(F.count(F.lit(1)).alias("n_week_baskets"))
+    holding = (
+        lines.select("week_start", F.explode(F.array_distinct(B.basket_items("line"))).alias("item"))
+        .groupBy("week_start", "item")
+        .agg(F.count(F.lit(1)).alias("n_baskets"))
+    )
+    joined = holding.join(per_week, holding["week_start"].eqNullSafe(per_week["week_start"])).drop(per_week["week_start"])
+    return joined.select(
+        "week_start",
+        "item",
+        "n_baskets",
+        "n_week_baskets",
+        (F.col("n_baskets").cast("double") / F.col("n_week_baskets").cast("double")).alias("share"),
+    )
+
+
 def item_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items written in several spellings that differ only by case, edge
     white space or Unicode composition."""
