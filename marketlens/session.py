@@ -89,6 +89,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder, on any Hadoop file system."""
+    if is_local_path(path):
+        return os.path.isdir(local_fs_path(path))
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def read_parquet(spark: SparkSession, path: str, schema):
     """Read a Parquet folder with a declared schema; a missing folder or one
     with no data files reads as an empty table."""

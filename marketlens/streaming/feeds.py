@@ -37,7 +37,7 @@ from marketlens.functions.items import basket_items, utc_day
 from marketlens.operators.baskets import top_order
 from marketlens.operators.keyed_tables import RUN, append_new_keys, claim_new_keys, merge_keyed, read_claims, replace_run
 from marketlens.operators.ranking import top_k_per_group
-from marketlens.session import checkpoint_dir, join_path, read_parquet
+from marketlens.session import checkpoint_dir, is_folder, join_path, read_parquet
 from marketlens.sources.schemas import BASKET_LINES, LISTINGS
 
 FEED_COLUMNS = [f.name for f in BASKET_LINES.fields]
@@ -54,12 +54,25 @@ def file_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.pa
     return reader.parquet(folder)
 
 
-def basket_stream(spark: SparkSession, folder: str, file_glob: str = "basket_lines.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, folder, BASKET_LINES, file_glob, max_files_per_trigger)
+def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a table of ``folder``: the files of ``<table>.parquet`` when it
+    is a Parquet folder, else the single file ``<table>.parquet``. With
+    ``file_glob`` the files of ``folder`` matching it are streamed instead
+    (a feed folder that receives new files)."""
+    if file_glob is not None:
+        return file_stream(spark, folder, schema, file_glob, max_files_per_trigger)
+    path = join_path(folder, f"{table}.parquet")
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema, "*.parquet", max_files_per_trigger)
+    return file_stream(spark, folder, schema, f"{table}.parquet", max_files_per_trigger)
 
 
-def listing_stream(spark: SparkSession, folder: str, file_glob: str = "listings.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, folder, LISTINGS, file_glob, max_files_per_trigger)
+def basket_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    return table_stream(spark, folder, "basket_lines", BASKET_LINES, file_glob, max_files_per_trigger)
+
+
+def listing_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    return table_stream(spark, folder, "listings", LISTINGS, file_glob, max_files_per_trigger)
 
 
 def _start(df: DataFrame, checkpoint: str, batch: Callable | None = None, output_mode: str = "append", available_now: bool = True, sink=None) -> StreamingQuery:

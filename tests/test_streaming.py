@@ -170,3 +170,12 @@ def test_hourly_watermark_against_simulation(spark, sf_mid, scratch):
     missing = sorted(set(exp) - set(got))
     extra = sorted(set(got) - set(exp))
     assert not missing and not extra, (len(got), len(exp), missing[:5], extra[:5])
+
+
+def test_stream_reads_a_table_written_as_a_folder(spark, odd_dir, scratch):
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(os.path.join(odd_dir, "basket_lines.parquet")).repartition(3).write.parquet(
+        os.path.join(folder, "basket_lines.parquet")
+    )
+    df = SQ.streaming_basket_ingest(spark, folder, os.path.join(scratch, "work"))
+    assert_same(df, odd_dir, _sql("streaming_basket_ingest"))
