@@ -7,6 +7,8 @@ replaces earlier output at its path, so a job can be rerun safely.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -207,11 +209,33 @@ def refresh_cutoffs(feed: DataFrame, runs: int) -> list[int]:
     return cuts + [last]
 
 
-def basket_daily_refresh(spark: SparkSession, source_dir: str, state_dir: str | None = None, runs: int = 3) -> DataFrame:
-    """Catch the daily refresh up over the whole feed in ``runs`` scheduled
-    runs; returns the top-k over the deduplicated lines after the last run."""
+def _as_micros(cutoff) -> int:
+    if isinstance(cutoff, int):
+        return cutoff
+    if cutoff.tzinfo is None:
+        raise ValueError("give the cut-off as UTC microseconds or a timezone-aware datetime")
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (cutoff - epoch) // dt.timedelta(microseconds=1)
+
+
+def basket_daily_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    state_dir: str | None = None,
+    runs: int = 3,
+    cutoff: int | dt.datetime | None = None,
+) -> DataFrame:
+    """The scheduled refresh over the feed in ``source_dir``, keeping its
+    lines, outputs and high mark in ``state_dir``.
+
+    With ``cutoff`` (UTC microseconds or a timezone-aware datetime) this is
+    one scheduled run up to it. Without, it catches up over the whole feed in
+    ``runs`` runs. Returns the top-k over the stored lines after the last run.
+    """
     state_dir = state_dir or work_dir(spark, "basket_refresh")
     feed = basket_lines(spark, source_dir)
+    if cutoff is not None:
+        return daily_refresh_run(spark, feed, state_dir, _as_micros(cutoff))
     cutoffs = refresh_cutoffs(feed, runs) if runs > 1 else []
     result = None
     for cutoff in cutoffs or [None]:

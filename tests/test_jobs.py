@@ -144,3 +144,18 @@ def test_daily_refresh_after_a_failed_run(spark, odd_dir, scratch):
     assert stored.count() == stored.select("line_id").distinct().count()
     assert_same(stored, odd_dir, _sql(BQ, "dedup_basket_lines"))
     assert BJ.read_high_mark(spark, state) == cuts[-1]
+
+
+def test_daily_refresh_with_cutoffs_as_parameters(spark, odd_dir, scratch):
+    import datetime as dt
+
+    state = os.path.join(scratch, "refresh")
+    feed = basket_lines(spark, odd_dir)
+    cuts = BJ.refresh_cutoffs(feed, 2)
+    first = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=cuts[0])
+    BJ.basket_daily_refresh(spark, odd_dir, state, cutoff=first)
+    assert BJ.read_high_mark(spark, state) == cuts[0]
+    top = BJ.basket_daily_refresh(spark, odd_dir, state, cutoff=cuts[-1])
+    assert_same(top, odd_dir, _sql(BQ, "basket_daily_refresh"))
+    with pytest.raises(ValueError):
+        BJ.basket_daily_refresh(spark, odd_dir, state, cutoff=dt.datetime(2026, 1, 1))
