@@ -9,10 +9,10 @@ never by the data or by a hot group.
   1.04 / sqrt(2 ** lg_k), 0.8% for the default lg_k = 14, so a 5% bound is
   about six standard errors. Small sets are counted exactly, and the binary
   sketches can be kept and unioned later (``hll_union_agg``).
-* Heavy hitters: the frequent-items sketch behind ``approx_top_k``. With
-  ``max_items_tracked`` m the counts it reports are off by at most about
-  3.5 N / m' (m' the map size, the power of two above m / 0.75), which for the
-  default m = 10,000 is below 0.001 N.
+* Heavy hitters: the frequent-items sketch behind ``approx_top_k``. With a
+  map of M counters its reported counts are off by at most about 3.5 N / M;
+  the map holds at least ``max_items_tracked`` counters, so for the default
+  10,000 the error stays under 0.00035 N, inside a 0.001 N bound.
 * Quantiles: ``percentile_approx`` (Greenwald-Khanna summaries) returns stored
   values whose rank is within N / accuracy of the requested rank.
 """
