@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 # with surrounding spaces allowed.
 DECIMAL_PATTERN = "^ *[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)? *\\z"
 BLANK_PATTERN = "^\\s*\\z"
-QUOTED_PATTERN = '^".*"\\z'
 
 
 def unquote(field: Column) -> Column:
     """The field without surrounding double quotes, if it is wholly quoted."""
-    return F.when(field.rlike(QUOTED_PATTERN) & (F.length(field) >= 2), field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    return F.when(quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
 
 
 def classify_lines(
@@ -69,7 +69,7 @@ def classify_lines(
     width_ok = F.size("_fields") == F.lit(len(names))
     numbers_ok = F.lit(True)
     for i in range(len(numeric)):
-        f = F.col("_fields")[i]
+        f = F.get(F.col("_fields"), i)
         numbers_ok = numbers_ok & ((f == F.lit("")) | f.rlike(DECIMAL_PATTERN))
     status = (
         F.when(F.col("_blank"), F.lit("blank"))
@@ -84,13 +84,12 @@ def classify_lines(
     kept = F.col("status") == F.lit("kept")
     typed = []
     for i, name in enumerate(numeric):
-        f = F.col("_fields")[i]
+        f = F.get(F.col("_fields"), i)
         typed.append(F.when(kept & (f != F.lit("")), F.trim(f).cast("double")).alias(name))
     for j, name in enumerate(text):
-        f = F.col("_fields")[len(numeric) + j]
+        f = F.get(F.col("_fields"), len(numeric) + j)
         typed.append(F.when(kept & (f != F.lit("")), f).alias(name))
-    keep_cols = [c for c in lines.columns]
-    return out.select(*keep_cols, "status", "reason", *typed, F.col("_header").alias("is_header"))
+    return out.select(*lines.columns, "status", "reason", *typed, F.col("_header").alias("is_header"))
 
 
 def header_matches(line: Column, expected: str) -> Column:

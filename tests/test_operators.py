@@ -354,3 +354,20 @@ def test_hot_keys_keep_results_whole(spark, scratch):
         counts = Counter(item for s, line in stores if s == store for item in line.split(","))
         expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
         assert [got[(store, r)] for r in (1, 2, 3)] == expected
+
+
+def test_csv_lines_with_few_fields_are_malformed_not_errors(spark):
+    from marketlens.operators.csv_lines import classify_lines
+
+    # Made-up CSV lines for the test, one file with a header line.
+    lines = ["a,b,c,d,e", "x", "1,2", "", "  ", "1,2,3,4,k", '"1",2,3,4,"k"', "1,2,3,4,5,6"]
+    df = spark.createDataFrame([(i, "f.csv", i + 1, s) for i, s in enumerate(lines)], "line_id long, file_name string, line_no int, line string")
+    got = {r.line_id: (r.status, r.reason, r.sepal_length, r["class"]) for r in classify_lines(
+        df, ["sepal_length", "sepal_width", "petal_length", "petal_width"], ["class"]).collect()}
+    assert got[0][0] == "header"
+    assert got[1] == ("malformed", "field_count", None, None)
+    assert got[2] == ("malformed", "field_count", None, None)
+    assert got[3][0] == "blank" and got[4][0] == "blank"
+    assert got[5] == ("kept", None, 1.0, "k")
+    assert got[6] == ("kept", None, 1.0, "k")
+    assert got[7] == ("malformed", "field_count", None, None)
