@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from marketlens.operators import classifier as C
 from marketlens.operators.csv_lines import classify_lines, header_matches
+from marketlens.session import join_path
 from marketlens.sources.schemas import MEASUREMENT_FEATURES
 from marketlens.sources.tables import measurement_lines
 
@@ -150,6 +151,24 @@ def fit_measurement_classifier(parsed: DataFrame) -> FittedClassifier:
     return FittedClassifier(model=model, names=names, labelled=labelled)
 
 
+def load_measurement_classifier(spark: SparkSession, parsed: DataFrame, model_dir: str) -> FittedClassifier:
+    """The classifier a ``measurement_classifier_job`` run saved under
+    ``model_dir`` (its model and label files), applied to ``parsed``."""
+    model = PipelineModel.load(join_path(model_dir, "model"))
+    labels = spark.read.schema("class string, label double").csv(join_path(model_dir, "labels"), header=True)
+    names = [r[0] for r in labels.orderBy("label").collect()]
+    rows = complete_records(parsed)
+    labelled = C.with_labels(rows, names).withColumn("split", C.split_of("line_id"))
+    return FittedClassifier(model=model, names=names, labelled=labelled)
+
+
+def _classifier(spark: SparkSession, source_dir: str, model_dir: str | None) -> tuple[DataFrame, FittedClassifier]:
+    parsed = parse_measurements(spark, source_dir)
+    if model_dir is None:
+        return parsed, fit_measurement_classifier(parsed)
+    return parsed, load_measurement_classifier(spark, parsed, model_dir)
+
+
 TEST_ROW_COLUMNS = ["line_id", *FEATURES, "class", "label", "probability", "prediction", "predicted_class"]
 
 
@@ -157,18 +176,19 @@ def scored_test_rows(fitted: FittedClassifier) -> DataFrame:
     return C.score(fitted.model, fitted.test_rows, fitted.names).select(*TEST_ROW_COLUMNS)
 
 
-def holdout_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accuracy of the fitted classifier on the held-out rows."""
-    scored = scored_test_rows(fit_measurement_classifier(parse_measurements(spark, source_dir)))
+def holdout_accuracy(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Accuracy of the fitted classifier on the held-out rows (fitted here,
+    or the one a classifier job saved under ``model_dir``)."""
+    scored = scored_test_rows(_classifier(spark, source_dir, model_dir)[1])
     return scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sum((F.col("prediction") == F.col("label")).cast("long")).alias("n_correct"),
     ).withColumn("accuracy", F.col("n_correct").cast("double") / F.col("n_test").cast("double"))
 
 
-def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """Held-out rows by true and predicted class."""
-    fitted = fit_measurement_classifier(parse_measurements(spark, source_dir))
+    fitted = _classifier(spark, source_dir, model_dir)[1]
     scored = scored_test_rows(fitted)
     names_arr = F.array(*[F.lit(n) for n in fitted.names])
     return (
@@ -184,11 +204,10 @@ def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def score_all_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+def score_all_measurements(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every record with all four measurements, train and test, and
     those without a class (split null)."""
-    parsed = parse_measurements(spark, source_dir)
-    fitted = fit_measurement_classifier(parsed)
+    parsed, fitted = _classifier(spark, source_dir, model_dir)
     rows = parsed
     for f in FEATURES:
         rows = rows.where(F.col(f).isNotNull())
@@ -207,8 +226,8 @@ COEFFICIENT_SCHEMA = T.StructType(
 )
 
 
-def fit_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+def fit_classifier(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fitted intercept and per-feature coefficients of every class (on the
     original feature scale)."""
-    fitted = fit_measurement_classifier(parse_measurements(spark, source_dir))
+    fitted = _classifier(spark, source_dir, model_dir)[1]
     return spark.createDataFrame(C.coefficient_rows(fitted.model, fitted.names, FEATURES), COEFFICIENT_SCHEMA)

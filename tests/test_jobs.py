@@ -159,3 +159,19 @@ def test_daily_refresh_with_cutoffs_as_parameters(spark, odd_dir, scratch):
     assert_same(top, odd_dir, _sql(BQ, "basket_daily_refresh"))
     with pytest.raises(ValueError):
         BJ.basket_daily_refresh(spark, odd_dir, state, cutoff=dt.datetime(2026, 1, 1))
+
+
+def test_queries_reuse_the_saved_classifier(spark, sf_mid, scratch):
+    out = os.path.join(scratch, "classifier")
+    scored = MJ.measurement_classifier_job(spark, sf_mid, out)
+    n_correct = scored.where("prediction = label").count()
+    acc = MQ.holdout_accuracy(spark, sf_mid, model_dir=out).collect()[0]
+    assert (acc.n_test, acc.n_correct) == (scored.count(), n_correct)
+    cm = MQ.confusion_matrix(spark, sf_mid, model_dir=out).collect()
+    assert sum(r.n for r in cm if r.label == r.prediction) == n_correct
+    all_scores = MQ.score_all_measurements(spark, sf_mid, model_dir=out)
+    assert all_scores.where("split = 'test'").count() == scored.count()
+    coefs = MQ.fit_classifier(spark, sf_mid, model_dir=out).collect()
+    assert [r["class"] for r in sorted(coefs, key=lambda r: r.label)] == [
+        r[0] for r in spark.read.schema("class string, label double").csv(os.path.join(out, "labels"), header=True).orderBy("label").collect()
+    ]
