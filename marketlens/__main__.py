@@ -1,6 +1,7 @@
 """Run one query or job from the command line.
 
     python -m marketlens QUERY SOURCE_DIR [--out PATH] [--format parquet|csv|json] [--show N]
+    python -m marketlens --list
 
 QUERY is a function name from ``marketlens.plans`` (baskets, listings,
 measurements, their jobs) or ``marketlens.streaming.queries``; SOURCE_DIR
@@ -44,14 +45,31 @@ def find_query(name: str):
     raise SystemExit(f"unknown query: {name}")
 
 
+def query_names() -> list[str]:
+    """Every query and job the command line can run."""
+    names = set()
+    for module in MODULES:
+        for name, fn in vars(module).items():
+            if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == module.__name__:
+                if list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]:
+                    names.add(name)
+    return sorted(names)
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m marketlens", description=__doc__.splitlines()[0])
-    parser.add_argument("query")
-    parser.add_argument("source_dir")
+    parser.add_argument("--list", action="store_true", help="list the queries and jobs, then exit")
+    parser.add_argument("query", nargs="?")
+    parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
+    if args.list:
+        print("\n".join(query_names()))
+        return
+    if not args.query or not args.source_dir:
+        parser.error("give a QUERY and a SOURCE_DIR, or --list")
     spark = local_session()
     df = find_query(args.query)(spark, args.source_dir)
     if args.out:

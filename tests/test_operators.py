@@ -371,3 +371,11 @@ def test_csv_lines_with_few_fields_are_malformed_not_errors(spark):
     assert got[5] == ("kept", None, 1.0, "k")
     assert got[6] == ("kept", None, 1.0, "k")
     assert got[7] == ("malformed", "field_count", None, None)
+
+
+def test_command_line_lists_every_query():
+    from marketlens.__main__ import query_names
+
+    names = query_names()
+    assert "basket_top_items" in names and "measurement_classifier_job" in names and "streaming_listing_upsert" in names
+    assert "dedup_lines" not in names and len(names) >= 60
