@@ -66,13 +66,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES):
-    """Cut a column into runs of rows with about ``limit`` bytes: yields the
-    first row, the bytes and the offsets of each run."""
+def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES, most_rows: int = 1 << 20):
+    """Cut a column into runs of rows with about ``limit`` bytes and at most
+    ``most_rows`` rows: yields the first row, the bytes and the offsets of each run."""
     data, offsets = text_bytes(texts)
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
+        end = min(end, row + most_rows)
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
