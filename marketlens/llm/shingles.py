@@ -30,9 +30,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-#: A random value per byte, the same for A-Z and a-z, and whether it is a word's.
-_LETTER = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
-_LETTER[65:91] = _LETTER[97:123]
+#: A random value per byte; the same for A-Z and a-z; whether it is a word's.
+LETTER = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
+_FOLDED_LETTER = LETTER.copy()
+_FOLDED_LETTER[65:91] = LETTER[97:123]
 _INK = np.ones(256, bool)
 _INK[[9, 10, 11, 12, 13, 32]] = False
 
@@ -78,6 +79,13 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES, most_rows: int = 1 <<
         row = end
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, up to and without its end; ``letters`` has a value per byte."""
+    up, down = _powers.upto(len(data))
+    sums = np.append(np.uint64(0), np.cumsum(letters[data] * up[: len(data)], dtype=np.uint64))
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word in turn, and the number of words per text."""
     if not len(data):
@@ -87,11 +95,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     edge[offsets] = True
     starts = np.flatnonzero(ink & (edge[:-1] | np.append(True, ~ink[:-1])))
     ends = np.flatnonzero(ink & (edge[1:] | np.append(~ink[1:], True)))
-    up, down = _powers.upto(len(data))
-    sums = np.cumsum(_LETTER[data] * up[: len(data)], dtype=np.uint64)
-    hashes = sums[ends] - np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    hashes *= down[starts]
-    return mix(hashes), np.diff(np.searchsorted(starts, offsets))
+    hashes = span_hashes(data, starts, ends + 1, _FOLDED_LETTER)
+    return hashes, np.diff(np.searchsorted(starts, offsets))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
