@@ -7,7 +7,6 @@ session with no setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,32 +70,27 @@ def join_path(base: str, *parts: str) -> str:
     return out
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def _file_status(spark: SparkSession, path: str):
+    """A path's status, or None if it doesn't exist.
 
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    Spark's own file system resolves the path, so a path without a scheme means the
+    same here as in every read and write.
+    """
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jpath) if fs.exists(jpath) else None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop file system."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    return _file_status(spark, path) is not None
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a path is an existing folder, on any Hadoop file system."""
-    if is_local_path(path):
-        return os.path.isdir(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+    """Whether a path is an existing folder, on any file system that Spark reads."""
+    status = _file_status(spark, path)
+    return status is not None and bool(status.isDirectory())
 
 
 def read_parquet(spark: SparkSession, path: str, schema):
