@@ -124,13 +124,11 @@ def running_item_counts(stream: DataFrame, table: str, checkpoint: str, availabl
     return _start(stream, checkpoint, batch, available_now=available_now)
 
 
-def daily_top_items(stream: DataFrame, counts_table: str, top_table: str, checkpoint: str, k: int = 5, available_now: bool = True, state: str | None = None) -> StreamingQuery:
+def daily_top_items(stream: DataFrame, state: str, top_table: str, checkpoint: str, k: int = 5, available_now: bool = True) -> StreamingQuery:
     """Top-k items per UTC day written, late lines included: each line counts
     once, for the day it was written, however late it arrives. After each
-    batch the per-(day, item) totals it touched are upserted into
-    ``counts_table`` and the top-k of every touched day is rewritten in
-    ``top_table`` (one partition per day)."""
-    state = state or f"{counts_table.rstrip('/')}_state"
+    batch the top-k of every day it touched is rewritten in ``top_table`` (one
+    partition per day). ``state`` holds the claimed lines and per-batch deltas."""
     lines_table, deltas = join_path(state, "lines"), join_path(state, "deltas")
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -147,7 +145,6 @@ def daily_top_items(stream: DataFrame, counts_table: str, top_table: str, checkp
         touched = all_deltas.where(F.col(RUN) == F.lit(batch_id)).select("day").distinct()
         in_touched = all_deltas.join(touched, all_deltas["day"].eqNullSafe(touched["day"]), "left_semi")
         totals = in_touched.groupBy("day", "item").agg(F.sum("n").cast("long").alias("n"))
-        merge_keyed(spark, counts_table, totals, ["day", "item"], "n", keep="latest")
         top = top_k_per_group(totals, ["day"], top_order(), k, name="rank").select(
             "day", F.col("rank").cast("int").alias("rank"), "item", "n"
         )
@@ -166,9 +163,9 @@ def hourly_counts_with_watermark(stream: DataFrame, out_path: str, checkpoint: s
     the latest write time seen are dropped, and each finished hour is written
     once (append mode, exactly-once file sink).
 
-    A line counts once however often it is loaded: each hour and item keeps
-    the set of (line_id, position) occurrences seen while the hour is open,
-    and its count is that set's size. A batch closes the hours that end at or
+    A line counts once however often it is loaded: the state keeps the line_id and
+    write time of lines not yet behind the watermark, and repeats of them are
+    dropped before items are counted. A batch closes the hours that end at or
     before its watermark and drops rows at or before the previous batch's
     watermark, so rows of an hour still open are merged and a repeat of a line
     arriving after its hour closed is late and dropped.
@@ -176,9 +173,10 @@ def hourly_counts_with_watermark(stream: DataFrame, out_path: str, checkpoint: s
     counts = (
         stream.where(F.col("written_at").isNotNull())
         .withWatermark("written_at", lateness)
-        .select("written_at", "line_id", F.posexplode(basket_items("line")).alias("pos", "item"))
+        .dropDuplicates(["line_id", "written_at"])
+        .select("written_at", F.explode(basket_items("line")).alias("item"))
         .groupBy(F.window("written_at", "1 hour").alias("w"), "item")
-        .agg(F.size(F.collect_set(F.struct("line_id", "pos"))).cast("long").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item", "n")
     )
     return _start(counts, checkpoint, None, output_mode="append", available_now=available_now, sink=lambda w: w.format("parquet").option("path", out_path))
