@@ -131,7 +131,7 @@ def append_new_keys(
 # --- claims by run ---------------------------------------------------------
 # A claim table holds rows partitioned by the run (or streaming batch) that
 # first added their key. A run replaces only its own partition, and computes
-# what it claims against earlier runs only, so repeating a run rewrites
+# what it claims against all other runs, so repeating a run rewrites
 # identical data.
 
 RUN = "run_id"
@@ -158,17 +158,22 @@ def replace_run(df: DataFrame, path: str, run_id: int) -> None:
 
 
 def claim_new_keys(rows: DataFrame, path: str, key: str | Sequence[str], order: str, run_id: int) -> DataFrame:
-    """Claim for run ``run_id`` the keys of ``rows`` that no earlier run
+    """Claim for run ``run_id`` the keys of ``rows`` that no other run
     claimed: the row with the smallest ``order`` per new key is written as the
     run's partition of the claim table (replacing it) and returned as read
-    back from there."""
+    back from there. Only claims between the smallest and the largest new key are
+    looked up, which skips most files where keys grow with time."""
     spark = rows.sparkSession
     columns = rows.columns
-    fresh = earliest_per_key(rows, key, order, columns)
-    earlier = read_claims(spark, path, rows.schema).where(F.col(RUN) < F.lit(run_id)).select(*_keys(key))
-    fresh = fresh.join(earlier, _keys(key), "left_anti")
-    # Materialise before replacing a partition of the table it was read from.
     checkpoint_dir(spark)
+    fresh = earliest_per_key(rows, key, order, columns).checkpoint(eager=True)
+    first = _keys(key)[0]
+    least, most = fresh.agg(F.min(first), F.max(first)).first()
+    others = read_claims(spark, path, rows.schema).where(F.col(RUN) != F.lit(run_id))
+    if least is not None:
+        others = others.where(F.col(first).between(F.lit(least), F.lit(most)))
+    fresh = fresh.join(others.select(*_keys(key)), _keys(key), "left_anti")
+    # Materialise before replacing a partition of the table it was read from.
     replace_run(fresh.checkpoint(eager=True), path, run_id)
     return read_claims(spark, path, rows.schema).where(F.col(RUN) == F.lit(run_id)).drop(RUN)
 

@@ -159,11 +159,12 @@ def daily_refresh_run(spark: SparkSession, feed: DataFrame, state_dir: str, cuto
     record the new high mark. Returns the top-k rows.
 
     Work is incremental: a run claims its new lines in a partition of the
-    line table named by its cut-off and adds an item-count delta; the outputs
-    are the summed deltas. A failed or repeated run is safe: claims are
-    computed against earlier runs only and replace the run's own partition,
-    deltas missing after a failure are rebuilt from the claims, outputs are
-    rewritten whole, and the mark moves last.
+    line table of its own and adds an item-count delta; the outputs are the
+    summed deltas. Runs are numbered in order of their start, whatever their
+    cut-off. A failed or repeated run is safe: lines that any other run claimed
+    are not claimed again, deltas missing after a failure are rebuilt from the
+    claims, outputs are rewritten whole, and the mark moves last. Lines that a
+    failed run had claimed stay stored, also if the next cut-off is earlier.
     """
     mark = read_high_mark(spark, state_dir)
     if cutoff_micros is None:
@@ -177,7 +178,8 @@ def daily_refresh_run(spark: SparkSession, feed: DataFrame, state_dir: str, cuto
     if cutoff_micros is not None:
         new = new.where(received <= F.lit(cutoff_micros))
         checkpoint_dir(spark)
-        claim_new_keys(new, lines_table, "line_id", "received_at", cutoff_micros)
+        earlier = run_ids(spark, lines_table, new.schema) + run_ids(spark, deltas_table, DELTA_SCHEMA)
+        claim_new_keys(new, lines_table, "line_id", "received_at", max(earlier, default=0) + 1)
     _repair_deltas(spark, lines_table, deltas_table, new.schema)
     totals = read_claims(spark, deltas_table, DELTA_SCHEMA).groupBy("item").agg(F.sum("n").cast("long").alias("n"))
     counts = totals.persist(StorageLevel.MEMORY_AND_DISK)

@@ -63,9 +63,10 @@ def top_items_per_store(spark: SparkSession, source_dir: str, k: int = 5) -> Dat
     return B.top_items_per_group(basket_lines(spark, source_dir), ["store_code"], k)
 
 
-def dedup_lines(lines: DataFrame) -> DataFrame:
-    """Each feed line once, from its earliest load."""
-    return B.earliest_per_key(lines.select(*FEED_COLUMNS), "line_id", "received_at", FEED_COLUMNS)
+def dedup_lines(lines: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
+    """Each feed line once, from its earliest load, with the given columns only."""
+    columns = list(dict.fromkeys(["line_id", "received_at", *columns]))
+    return B.earliest_per_key(lines.select(*columns), "line_id", "received_at", columns)
 
 
 def distinct_line_top_items(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
@@ -90,7 +91,7 @@ def weekly_item_share(spark: SparkSession, source_dir: str) -> DataFrame:
     Columns: week_start, item, n_baskets (lines of the week holding the item),
     n_week_baskets (lines of the week) and share = n_baskets / n_week_baskets.
     """
-    lines = dedup_lines(basket_lines(spark, source_dir)).select(
+    lines = dedup_lines(basket_lines(spark, source_dir), ["written_at", "line"]).select(
         week_start(utc_day("written_at")).alias("week_start"), "line_id", "line"
     )
     per_week = lines.groupBy("week_start").agg(F.count(F.lit(1)).alias("n_week_baskets"))
@@ -142,7 +143,7 @@ def store_late_share(spark: SparkSession, source_dir: str, max_delay_hours: floa
     Each line_id counts once, from its earliest load; lines without a write
     time are never late.
     """
-    lines = dedup_lines(basket_lines(spark, source_dir))
+    lines = dedup_lines(basket_lines(spark, source_dir), ["store_code", "written_at"])
     late = F.col("written_at").isNotNull() & (hours_between("received_at", "written_at") > F.lit(float(max_delay_hours)))
     return (
         lines.groupBy("store_code")

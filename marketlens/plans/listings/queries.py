@@ -242,11 +242,12 @@ def listing_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_quantiles(spark: SparkSession, source_dir: str, probabilities=tuple(QUANTILE_PROBABILITIES), accuracy: int = 10_000) -> DataFrame:
     """Approximate price percentiles over all rows (stored values, rank error
-    at most n / accuracy)."""
+    at most n / accuracy); null where no listing has a price."""
     rows = listings(spark, source_dir)
+    none = F.array_repeat(F.lit(None).cast("double"), len(probabilities))
     qs = F.array(*[F.lit(float(q)) for q in probabilities])
     return (
-        rows.agg(approx_quantiles(F.col("price"), probabilities, accuracy).alias("_v"))
+        rows.agg(F.coalesce(approx_quantiles(F.col("price"), probabilities, accuracy), none).alias("_v"))
         .select(F.arrays_zip(qs.alias("q"), F.col("_v").alias("price")).alias("_z"))
         .select(F.explode(F.col("_z")).alias("_r"))
         .select(F.col("_r.q").alias("q"), F.col("_r.price").cast("double").alias("price"))

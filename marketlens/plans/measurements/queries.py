@@ -155,7 +155,7 @@ def load_measurement_classifier(spark: SparkSession, parsed: DataFrame, model_di
     """The classifier a ``measurement_classifier_job`` run saved under
     ``model_dir`` (its model and label files), applied to ``parsed``."""
     model = PipelineModel.load(join_path(model_dir, "model"))
-    labels = spark.read.schema("class string, label double").csv(join_path(model_dir, "labels"), header=True)
+    labels = spark.read.schema("class string, label double").parquet(join_path(model_dir, "labels"))
     names = [r[0] for r in labels.orderBy("label").collect()]
     rows = complete_records(parsed)
     labelled = C.with_labels(rows, names).withColumn("split", C.split_of("line_id"))
