@@ -1,6 +1,6 @@
 """Run one query or job from the command line.
 
-    python -m marketlens QUERY SOURCE_DIR [--out PATH] [--format parquet|csv|json] [--show N]
+    python -m marketlens QUERY SOURCE_DIR [--set NAME=VALUE ...] [--out PATH] [--format parquet|csv|json] [--show N]
     python -m marketlens --list
 
 QUERY is a function name from ``marketlens.plans`` (baskets, listings,
@@ -13,6 +13,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
+import re
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
 
 from marketlens.plans.baskets import jobs as basket_jobs
 from marketlens.plans.baskets import queries as basket_queries
@@ -56,6 +61,19 @@ def query_names() -> list[str]:
     return sorted(names)
 
 
+def command_session() -> SparkSession:
+    """The session that ``spark-submit`` configures, or a local one if no master is set."""
+    if SparkConf().contains("spark.master") or os.environ.get("MASTER"):
+        return SparkSession.builder.appName("marketlens").getOrCreate()
+    return local_session()
+
+
+def job_parameters(given: list[str]) -> dict[str, object]:
+    """``name=value`` pairs as keyword arguments; whole numbers become numbers."""
+    pairs = [p.split("=", 1) for p in given]
+    return {name: int(value) if re.fullmatch(r"-?\d+", value) else value for name, value in pairs}
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m marketlens", description=__doc__.splitlines()[0])
     parser.add_argument("--list", action="store_true", help="list the queries and jobs, then exit")
@@ -63,6 +81,7 @@ def main(argv=None) -> None:
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, such as out_dir, cutoff, k or model_dir")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
     if args.list:
@@ -70,8 +89,8 @@ def main(argv=None) -> None:
         return
     if not args.query or not args.source_dir:
         parser.error("give a QUERY and a SOURCE_DIR, or --list")
-    spark = local_session()
-    df = find_query(args.query)(spark, args.source_dir)
+    spark = command_session()
+    df = find_query(args.query)(spark, args.source_dir, **job_parameters(args.set))
     if args.out:
         writer = df.write.mode("overwrite")
         if args.format == "csv":

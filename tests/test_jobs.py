@@ -173,5 +173,24 @@ def test_queries_reuse_the_saved_classifier(spark, sf_mid, scratch):
     assert all_scores.where("split = 'test'").count() == scored.count()
     coefs = MQ.fit_classifier(spark, sf_mid, model_dir=out).collect()
     assert [r["class"] for r in sorted(coefs, key=lambda r: r.label)] == [
-        r[0] for r in spark.read.schema("class string, label double").csv(os.path.join(out, "labels"), header=True).orderBy("label").collect()
+        r[0] for r in spark.read.parquet(os.path.join(out, "labels")).orderBy("label").collect()
     ]
+
+
+def test_refresh_counts_each_line_once_when_a_failed_run_is_followed_by_an_earlier_cutoff(spark, sf_small, scratch, monkeypatch):
+    from marketlens.plans.baskets import jobs, queries
+    from marketlens.sources.tables import basket_lines
+
+    feed = basket_lines(spark, sf_small)
+    early, latest = jobs.refresh_cutoffs(feed, 2)
+
+    def broken(*_args):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "write_basket_outputs", broken)
+        with pytest.raises(OSError):
+            jobs.daily_refresh_run(spark, feed, scratch, latest)
+    jobs.daily_refresh_run(spark, feed, scratch, early)
+    top = jobs.daily_refresh_run(spark, feed, scratch, latest)
+    assert sorted(top.collect()) == sorted(queries.distinct_line_top_items(spark, sf_small).collect())

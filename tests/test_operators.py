@@ -379,3 +379,44 @@ def test_command_line_lists_every_query():
     names = query_names()
     assert "basket_top_items" in names and "measurement_classifier_job" in names and "streaming_listing_upsert" in names
     assert "dedup_lines" not in names and len(names) >= 60
+
+
+def test_paths_without_a_scheme_resolve_like_reads_do(spark, scratch):
+    """With another default file system, a stored table is still found."""
+    from marketlens.session import is_folder, path_exists
+
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    spark.range(3).write.parquet(f"file://{scratch}/t")
+    conf.set("fs.viewfs.mounttable.own.link./data", f"file://{scratch}")
+    conf.set("fs.defaultFS", "viewfs://own/")
+    try:
+        assert path_exists(spark, "/data/t") and is_folder(spark, "/data/t")
+        assert not path_exists(spark, f"{scratch}/t")
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
+def test_price_quantiles_without_prices_are_null(spark, sf_small, scratch):
+    from pyspark.sql import functions as F
+
+    from marketlens.plans.listings.queries import price_quantiles
+    from marketlens.sources.tables import listings
+
+    listings(spark, sf_small).withColumn("price", F.lit(None).cast("double")).write.parquet(f"{scratch}/listings.parquet")
+    rows = price_quantiles(spark, scratch).collect()
+    assert len(rows) == 7 and all(r.price is None for r in rows)
+
+
+def test_unicode_normalisation_runs_on_distinct_items_only(spark, sf_small):
+    from marketlens.plans.baskets.queries import item_spelling_variants
+
+    plan = item_spelling_variants(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [item" in plan.split("ArrowEvalPython", 1)[1]
+
+
+def test_late_share_reads_no_basket_text(spark, sf_small):
+    from marketlens.plans.baskets.queries import store_late_share
+
+    plan = store_late_share(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "line:string" not in plan
