@@ -25,7 +25,7 @@ from marketlens.llm.shingles import text_blocks, word_hashes
 from marketlens.llm.tables import corpus_table, stored
 
 #: Bytes of context. A context and the byte after it are one number.
-DEPTH = 5
+DEPTH = 4
 #: Bytes of text in a block of documents that is scored together.
 BLOCK_BYTES = 32 << 20
 END = 10
