@@ -54,7 +54,7 @@ def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for _, data, offsets in text_blocks(texts, most_rows=1024):
+    for _, data, offsets in text_blocks(texts, most_rows=256):
         yield data, offsets
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Bytes of text worked on at once; a longer single text is taken whole.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 _ODD = 0x9E3779B97F4A7C15
 _PAD = np.uint64(0x5851F42D4C957F2D)
