@@ -2,7 +2,7 @@
 
 A text is read as its words in lower case (A-Z), one space apart, and an end
 mark. Each byte is decomposed into eight binary choices. For every context of 0
-to 4 earlier bytes and every choice, the training texts give a
+to 5 earlier bytes and every choice, the training texts give a
 Krichevsky-Trofimov estimate; the context tree mixes the estimates of all
 depths by how well each explains the training texts.
 
@@ -25,7 +25,11 @@ from marketlens.llm.shingles import text_blocks, word_hashes
 from marketlens.llm.tables import corpus_table, stored
 
 #: Bytes of context. A context and the byte after it are one number.
-DEPTH = 4
+DEPTH = 5
+#: Contexts that end in the same bytes, this many, are weighed in one task.
+ENDING = 3
+#: Distinct contexts with their next byte that a task gets, about.
+GRAMS_IN_TASK = 1 << 20
 #: Bytes of text in a block of documents that is scored together.
 BLOCK_BYTES = 32 << 20
 END = 10
@@ -72,76 +76,136 @@ def _word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return (words >> np.uint64(2)).astype(np.int64) | _WORDS, counts
 
 
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, in order, with the sum of its counts."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+
+
 def _counted(docs: pa.Table) -> pa.Table:
     """All distinct contexts and words of a block, counted in its training texts."""
-    found = [[], []]
+    keys, counts, waiting = [], [], 0
     docs = docs.combine_chunks()
     held_out = docs["held_out"].to_numpy()
     for row, data, offsets in text_blocks(docs["text"].combine_chunks()):
-        for keys, counts in (_grams(data, offsets), _word_keys(data, offsets)):
-            skip = np.repeat(held_out[row : row + len(counts)], counts)
-            for part, out in ((keys[~skip], 1), (keys[skip], 0)):
+        for found, lengths in (_grams(data, offsets), _word_keys(data, offsets)):
+            skip = np.repeat(held_out[row : row + len(lengths)], lengths)
+            for part, out in ((found[~skip], 1), (found[skip], 0)):
                 part, n = np.unique(part, return_counts=True)
-                found[0].append(part)
-                found[1].append(n * out)
-    keys, counts = np.concatenate(found[0]), np.concatenate(found[1])
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    sums = np.add.reduceat(counts, starts) if len(starts) else counts
-    return pa.table({"block": pa.array(np.full(len(starts), docs["block"][0].as_py(), np.int32)), "key": keys[starts], "n": sums.astype(np.int64)})
+                keys.append(part)
+                counts.append(n * out)
+                waiting += len(part)
+        if waiting > GRAMS_IN_TASK:  # sum up now and then, so that memory follows the distinct ones
+            keys, counts = ([x] for x in _summed(keys, counts))
+            waiting = 0
+    keys, counts = _summed(keys, counts)
+    return pa.table({"block": pa.array(np.full(len(keys), docs["block"][0].as_py(), np.int32)), "key": keys, "n": counts.astype(np.int64)})
+
+
+def _log_gamma(x, log):
+    """Natural logarithm of the gamma function for x > 0, by Stirling's series; of a Column or an array."""
+    y = x + 5
+    series = (y - 0.5) * log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
+    return series - log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4))
 
 
-def _log_gamma(x: Column) -> Column:
-    """Natural logarithm of the gamma function for x > 0, by Stirling's series."""
-    y = x + 5
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4))
-
-
-def _weighted(nodes: DataFrame, deepest: bool) -> DataFrame:
-    """Adds the log probability of a node's counts, and of its own estimate's share."""
-    zeros, ones = F.col("zeros"), F.col("ones")
-    own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
-    nodes = nodes.withColumn("own", F.when(zeros + ones > 0, own).otherwise(0.0))
-    if deepest:
-        return nodes.withColumn("mixed", F.col("own")).withColumn("share", F.lit(1.0))
-    most = F.greatest("own", "below")
-    both = most + F.log(F.exp(F.col("own") - most) + F.exp(F.col("below") - most))
-    return nodes.withColumn("mixed", both - math.log(2)).withColumn("share", F.exp(F.col("own") - both))
+def _log_estimate(zeros, ones, log):
+    """Log of the Krichevsky-Trofimov probability of so many zeros and ones."""
+    return _log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log) - _log_gamma(zeros + ones + 1.0, log) - math.log(math.pi)
+
+
+def _long_contexts(keys: np.ndarray, n: np.ndarray, bit: int) -> list[tuple]:
+    """The nodes that choose one bit of the next byte, from the longest contexts to those of ENDING bytes.
+
+    A node is its context and the bits chosen before, as one number. Each level has
+    its nodes, which of them every row of the level before belongs to, their counts,
+    the log probability of these in their subtree, and the own estimate's share in it.
+    """
+    byte = keys & 255
+    nodes = keys >> 8 << 8 | 1 << bit | byte >> 8 - bit
+    ones = n * (byte >> 7 - bit & 1)
+    zeros, mixed, levels = n - ones, None, []
+    for depth in range(DEPTH, ENDING - 1, -1):
+        nodes, at = np.unique(nodes & (1 << 8 * depth + 8) - 1, return_inverse=True)
+        zeros, ones = np.bincount(at, zeros), np.bincount(at, ones)
+        own = _log_estimate(zeros, ones, np.log)
+        both = own if mixed is None else np.logaddexp(own, np.bincount(at, mixed))
+        mixed = both if mixed is None else both - math.log(2)
+        levels.append((nodes, at, zeros, ones, mixed, np.exp(own - both)))
+    return levels
+
+
+def _ending_nodes(grams: pa.Table) -> pa.Table:
+    """Nodes of the contexts of ENDING bytes, with the counts and probabilities of all longer ones."""
+    keys, n = grams["key"].to_numpy(), grams["n"].to_numpy()
+    found = [_long_contexts(keys, n, bit)[-1] for bit in range(8)]
+    return pa.table({name: np.concatenate([level[i] for level in found]) for name, i in (("node", 0), ("zeros", 2), ("ones", 3), ("mixed", 4))})
+
+
+def _gram_values(grams: pa.Table, above: pa.Table) -> pa.Table:
+    """log10 of every byte's probability, given what shorter contexts than ENDING bytes estimate."""
+    keys, n = grams["key"].to_numpy(), grams["n"].to_numpy()
+    above = above.sort_by("node")
+    known = above["node"].to_numpy()
+    values = np.zeros(len(keys))
+    for bit in range(8):
+        levels = _long_contexts(keys, n, bit)
+        rows = np.searchsorted(known, levels[-1][0])
+        so_far, left, estimate = (above[name].to_numpy()[rows] for name in ("so_far", "left", "estimate"))
+        for nodes, at, zeros, ones, _, share in reversed(levels):
+            estimate = np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), estimate)
+            so_far, left = so_far + left * share * estimate, left * (1 - share)
+            so_far, left, estimate = so_far[at], left[at], estimate[at]
+        values += np.log10(np.where(keys >> 7 - bit & 1, so_far, 1 - so_far))
+    return pa.table({"key": keys, "value": values})
 
 
 def context_tree(grams: DataFrame) -> DataFrame:
     """log10 of the probability of each byte after its context: (key, value).
 
     ``grams`` has one row (key, n) per distinct context and next byte, with its count
-    in the training texts, 0 if it occurs elsewhere only.
+    in the training texts, 0 if it occurs elsewhere only. The weight of contexts that
+    the training texts lack goes to the longest one that they have.
+
+    Contexts with the same last ENDING bytes share a task, which weighs and mixes them
+    there. Two further bytes and the next one bound such a group to 2**24 rows. The
+    few shorter contexts are aggregated and joined level by level.
     """
-    bits = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit")
-    steps = grams.select("key", "n", (F.shiftright("key", 8)).alias("context"), F.col("key").bitwiseAND(F.lit(255)).cast("int").alias("byte"), bits)
-    steps = steps.select("key", "n", "context", F.expr("shiftleft(1, bit) | shiftright(byte, 8 - bit)").alias("choice"), F.expr("shiftright(byte, 7 - bit) & 1").alias("one"))
-    sums = [F.sum(F.expr("n * (1 - one)")).alias("zeros"), F.sum(F.expr("n * one")).alias("ones")]
-    levels = [stored(_weighted(steps.groupBy("context", "choice").agg(*sums), True), "contexts")]
-    for depth in range(DEPTH - 1, -1, -1):
-        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context")
-        sums = [F.sum(c).alias(name) for c, name in (("zeros", "zeros"), ("ones", "ones"), ("mixed", "below"))]
-        levels.append(stored(_weighted(levels[-1].groupBy(shorter, "choice").agg(*sums), False), "contexts"))
-
-    # From the empty context down: what is estimated so far, and the weight that is left.
-    estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    above = None
-    for depth, level in enumerate(reversed(levels)):
-        level = level.select("context", "choice", estimate.alias("estimate"), "share")
-        if above is None:
-            level = level.withColumn("so_far", F.lit(0.0)).withColumn("left", F.lit(1.0))
-        else:
-            shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * (depth - 1)) - 1))
-            level = level.withColumn("shorter", shorter).join(above.withColumnRenamed("context", "shorter"), ["shorter", "choice"])
-        above = level.select(
-            "context", "choice", (F.col("so_far") + F.col("left") * F.col("share") * F.col("estimate")).alias("so_far"), (F.col("left") * (1 - F.col("share"))).alias("left")
+    tasks = grams.count() // GRAMS_IN_TASK + 1
+
+    def task(ending: Column) -> Column:
+        return F.pmod(F.xxhash64(ending), F.lit(tasks)).alias("task")
+
+    def shorter(depth: int) -> Column:
+        return F.col("node").bitwiseAND(F.lit((1 << 8 * depth + 8) - 1))
+
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * ENDING) - 1))
+    grams = grams.select("key", "n", task(ending))
+    levels = [stored(grams.groupBy("task").applyInArrow(_ending_nodes, "node long, zeros double, ones double, mixed double"), "contexts")]
+    own, most = _log_estimate(F.col("zeros"), F.col("ones"), F.log), F.greatest("own", "below")
+    both = most + F.log(F.exp(F.col("own") - most) + F.exp(F.col("below") - most))
+    for depth in range(ENDING - 1, -1, -1):
+        sums = levels[-1].groupBy(shorter(depth).alias("node")).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
+        mixed = sums.withColumn("own", own).withColumn("both", both)
+        levels.append(stored(mixed.select("node", "zeros", "ones", (F.col("both") - math.log(2)).alias("mixed"), F.exp(F.col("own") - F.col("both")).alias("share")), "contexts"))
+
+    # From the empty context down: what is estimated so far, the weight that is left, and the last estimate.
+    above = levels.pop().withColumns({"so_far": F.lit(0.0), "left": F.lit(1.0), "estimate": F.lit(0.5)})
+    total = F.col("zeros") + F.col("ones")
+    for depth in range(ENDING):
+        above = above.withColumn("estimate", F.when(total > 0, (F.col("ones") + 0.5) / (total + 1)).otherwise(F.col("estimate")))
+        above = above.select(
+            F.col("node").alias("above"),
+            (F.col("so_far") + F.col("left") * F.col("share") * F.col("estimate")).alias("so_far"),
+            (F.col("left") * (1 - F.col("share"))).alias("left"),
+            "estimate",
         )
-    chance = F.when(F.col("one") == 1, F.col("so_far")).otherwise(1 - F.col("so_far"))
-    return steps.join(above, ["context", "choice"]).groupBy("key").agg(F.sum(F.log10(chance)).alias("value"))
+        above = levels.pop().withColumn("above", shorter(depth)).join(above, "above")
+    above = above.select("node", "so_far", "left", "estimate", task(F.shiftright("node", 8)))
+    return grams.groupBy("task").cogroup(above.groupBy("task")).applyInArrow(_gram_values, "key long, value double")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:

@@ -163,6 +163,14 @@ def test_byte_probabilities_sum_to_one(spark):
     assert math.isclose(sum(found.values()), 1, rel_tol=1e-6) and max(found, key=found.get) == ord("b")
 
 
+def test_unseen_contexts_follow_the_longest_seen_one(spark):
+    """After x, the training texts have only y, whatever comes before; a new longer context expects the same."""
+    seen = [(int.from_bytes(bytes([a, a, a, a]) + b"xy", "big"), 50) for a in b"abcdef"]
+    new = [(int.from_bytes(b"qrstx" + bytes([byte]), "big"), 0) for byte in range(256)]
+    found = {r.key: 10**r.value for r in context_tree.context_tree(spark.createDataFrame(seen + new, "key long, n long")).collect()}
+    assert math.isclose(sum(found[key] for key, _ in new), 1, rel_tol=1e-6) and found[int.from_bytes(b"qrstxy", "big")] > 0.9
+
+
 def test_scores_of_odd_texts(docs, empty):
     held_out = F.col("doc_id") % 4 == 0
     rows = [(r[0] % 4 == 0, [*(r[1] or "").encode().lower().split(), None]) for r in _odd_rows()]
