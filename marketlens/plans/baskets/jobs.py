@@ -10,12 +10,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.items import pair_text
+from marketlens.functions.items import basket_items, pair_text
 from marketlens.operators import baskets as B
+from marketlens.operators.baskets import earliest_per_key
 from marketlens.operators.keyed_tables import RUN, claim_new_keys, merge_keyed, read_claims, read_keyed, replace_run, run_ids
 from marketlens.operators.ranking import SortKey, rank_keys, top_k
 from marketlens.plans.baskets.queries import FEED_COLUMNS, dedup_lines
@@ -60,6 +62,64 @@ def basket_stats_job(spark: SparkSession, source_dir: str, out_dir: str | None =
     return result
 
 
+def basket_files_job(spark: SparkSession, source_dir: str, out_dir: str | None = None, k: int = TOP_K) -> DataFrame:
+    """The basket job over a folder of till export files, one basket per line.
+
+    Empty lines that end a file are no baskets. Writes the catalogue, its size and the
+    k most purchased items to ``out_dir``; returns every item with its count.
+    """
+    out_dir = out_dir or work_dir(spark, "basket_files")
+    checkpoint_dir(spark)
+    lines = files.without_final_blanks(files.read_file_lines(spark, source_dir))
+    counts = B.item_counts(lines).checkpoint(eager=True)
+    write_basket_outputs(counts, out_dir, k)
+    return counts
+
+
+#: Rules are made of item sets in at least 6 of 1000 baskets.
+RULE_BASKETS_PER_MILLE = 6
+RULE_CONFIDENCE = 0.25
+
+
+def basket_association_rules(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    per_mille: int = RULE_BASKETS_PER_MILLE,
+    min_confidence: float = RULE_CONFIDENCE,
+) -> DataFrame:
+    """Which items make a further item likely in the same basket.
+
+    Mines the item sets that at least ``per_mille`` of 1000 baskets contain, each feed
+    line once, and writes them to ``item_sets`` under ``out_dir`` with their basket
+    counts. Returns a rule per set and consequent with enough confidence; the
+    antecedent's items are in order, joined by commas.
+    """
+    out_dir = out_dir or work_dir(spark, "basket_rules")
+    items = F.array_distinct(basket_items("line")).alias("items")
+    first = earliest_per_key(basket_lines(spark, source_dir), "line_id", "received_at", ["line_id", "received_at", "line"])
+    baskets = first.select(items).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = baskets.count()
+        least = -(-per_mille * total // 1000)
+        # Half a basket less, so that rounding can't exclude a set at the limit.
+        support = max(least - 0.5, 0.0) / max(total, 1)
+        model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+        model.freqItemsets.write.mode("overwrite").parquet(join_path(out_dir, "item_sets"))
+        rules = model.associationRules.select(
+            F.array_join(F.array_sort("antecedent"), ",").alias("antecedent"),
+            F.col("consequent")[0].alias("consequent"),
+            F.round(F.col("support") * F.lit(total)).cast("long").alias("n_baskets"),
+            "support",
+            "confidence",
+            "lift",
+        )
+        rules.write.mode("overwrite").parquet(join_path(out_dir, "rules"))
+    finally:
+        baskets.unpersist()
+    return spark.read.schema(rules.schema).parquet(join_path(out_dir, "rules"))
+
+
 def export_basket_results(catalog: DataFrame, size: DataFrame, top: DataFrame, out_dir: str) -> DataFrame:
     """Write given basket results in their text formats and return the lines
     written: output ('catalog', 'size', 'top'), line_no and text.

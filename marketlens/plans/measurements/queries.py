@@ -140,12 +140,12 @@ class FittedClassifier:
         return self.labelled.where(F.col("split") == F.lit("test"))
 
 
-def fit_measurement_classifier(parsed: DataFrame) -> FittedClassifier:
-    """Index labels over all complete records, split by keyed hash, fit on
-    the train rows only."""
+def fit_measurement_classifier(parsed: DataFrame, split_by: str = "line_id") -> FittedClassifier:
+    """Index labels over all complete records, split by a hash of ``split_by``,
+    fit on the train rows only."""
     rows = complete_records(parsed)
     names = C.label_names(C.label_table(rows))
-    labelled = C.with_labels(rows, names).withColumn("split", C.split_of("line_id"))
+    labelled = C.with_labels(rows, names).withColumn("split", C.split_of(split_by))
     train = labelled.where(F.col("split") == F.lit("train"))
     model = C.fit_logistic(train, FEATURES)
     return FittedClassifier(model=model, names=names, labelled=labelled)
