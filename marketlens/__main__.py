@@ -69,9 +69,10 @@ def command_session() -> SparkSession:
 
 
 def job_parameters(given: list[str]) -> dict[str, object]:
-    """``name=value`` pairs as keyword arguments; whole numbers become numbers."""
+    """``name=value`` pairs as keyword arguments; whole numbers, true and false become values."""
+    known = {"true": True, "false": False}
     pairs = [p.split("=", 1) for p in given]
-    return {name: int(value) if re.fullmatch(r"-?\d+", value) else value for name, value in pairs}
+    return {name: int(value) if re.fullmatch(r"-?\d+", value) else known.get(value, value) for name, value in pairs}
 
 
 def main(argv=None) -> None:
