@@ -3,7 +3,8 @@
 A text becomes a normalised TF-IDF vector of its byte trigrams, hashed into a
 fixed number of features. Each language has several centroids, found by
 clustering a bounded sample of its documents; the language of the most similar
-centroid wins, and a text too far from every centroid is rejected.
+centroid wins. A text much less like it than the language's own labelled texts are
+is rejected.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ FEATURES = 4096
 CENTROIDS = 4
 #: Labelled documents per language that the centroids are clustered from.
 SAMPLE = 512
-#: Cosine distance from the nearest centroid beyond which a text is rejected.
-MAX_DISTANCE = 0.99
+#: A text is rejected below this part of what all but a few labelled texts reach.
+MARGIN = 0.5
+FEW = 0.01
 UNDETERMINED = "und"
 
 #: Bytes that count as white space: all of ASCII but its letters.
@@ -53,6 +55,15 @@ def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def _closeness(similar: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The best cosine of each text over the root of its number of distinct trigrams.
+
+    Cosines grow with that root, in known and unknown languages alike, so this compares
+    short texts with long ones.
+    """
+    return similar.max(axis=1) / np.sqrt(np.maximum((counts > 0).sum(axis=1), 1))
+
+
 def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for _, data, offsets in text_blocks(texts, most_rows=256):
         yield data, offsets
@@ -60,11 +71,12 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class LanguageModel:
-    """Feature weights, and the centroids (one row each) with their languages."""
+    """Feature weights, and the centroids (one row each) with their languages and least closeness."""
 
     weights: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    limits: np.ndarray
 
     def detect(self, text: Column) -> Column:
         """A struct of lang, score (cosine, 0 to 1) and accepted for each text.
@@ -74,19 +86,21 @@ class LanguageModel:
         """
 
         def nearest(texts: pa.Array) -> pa.Array:
-            best, score = [], []
+            best, score, close = [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0)]
             for data, offsets in _blocks(texts):
-                similar = _vectors(_counts(data, offsets), self.weights) @ self.centroids.T
+                counts = _counts(data, offsets)
+                similar = _vectors(counts, self.weights) @ self.centroids.T
                 best.append(similar.argmax(axis=1))
                 score.append(np.clip(similar.max(axis=1), 0, 1))
-            best, score = np.concatenate([np.empty(0, np.int64), *best]), np.concatenate([np.empty(0), *score])
+                close.append(_closeness(similar, counts))
+            best, score, close = np.concatenate(best), np.concatenate(score), np.concatenate(close)
             lang = pa.array(self.languages, pa.string()).take(pa.array(best))
-            return pa.StructArray.from_arrays([lang, pa.array(score, pa.float64())], ["lang", "score"])
+            accepted = (close > 0) & (close >= self.limits[best])
+            return pa.StructArray.from_arrays([lang, pa.array(score, pa.float64()), pa.array(accepted)], ["lang", "score", "accepted"])
 
-        unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-        found = F.arrow_udf(nearest, "lang string, score double")(text) if self.languages else unknown
-        found = F.when(text.rlike(r"\p{L}"), found).otherwise(unknown)
-        return found.withField("accepted", found["score"] >= 1 - MAX_DISTANCE)
+        unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+        found = F.arrow_udf(nearest, "lang string, score double, accepted boolean")(text) if self.languages else unknown
+        return F.when(text.rlike(r"\p{L}"), found).otherwise(unknown)
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,6 +125,18 @@ def _clusters(vectors: np.ndarray, k: int = CENTROIDS, rounds: int = 20) -> np.n
     return np.concatenate([centroids, (mean / max(np.linalg.norm(mean), 1e-9))[None]])
 
 
+def _least_closeness(vectors: np.ndarray, counts: np.ndarray) -> float:
+    """The closeness below which a text is not of the language that the sample shows.
+
+    Each half of the sample is measured by the clusters of the other, as new texts
+    would be. A single text shows nothing, so there is no limit then.
+    """
+    if len(vectors) < 2:
+        return 0.0
+    halves = [_closeness(vectors[i::2] @ _clusters(vectors[1 - i :: 2]).T, counts[i::2]) for i in (0, 1)]
+    return MARGIN * float(np.quantile(np.concatenate(halves), FEW))
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from text and lang; rows without either, or without a letter, are left out.
 
@@ -125,15 +151,18 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     weights = np.log((1 + docs.max()) / (1 + docs)).astype(np.float32) + np.float32(0.1)
 
     def cluster(sample: pa.Table) -> pa.Table:
-        blocks = _blocks(sample["text"].combine_chunks())
-        centroids = _clusters(np.concatenate([_vectors(_counts(*block), weights) for block in blocks]))
-        return pa.table({"lang": [sample["lang"][0].as_py()] * len(centroids), "centroid": list(centroids.astype(np.float32))})
+        sample = sample.sort_by("place")
+        counts = np.concatenate([_counts(*block) for block in _blocks(sample["text"].combine_chunks())])
+        vectors = _vectors(counts, weights)
+        centroids = _clusters(vectors)
+        lang, least = sample["lang"][0].as_py(), _least_closeness(vectors, counts)
+        return pa.table({"lang": [lang] * len(centroids), "least": [least] * len(centroids), "centroid": list(centroids.astype(np.float32))})
 
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = labelled.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE).drop("place")
-    rows = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid array<float>").collect(), key=lambda r: r.lang)
+    sample = labelled.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE)
+    rows = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, least double, centroid array<float>").collect(), key=lambda r: r.lang)
     centroids = np.array([r.centroid for r in rows], np.float32).reshape(len(rows), FEATURES)
-    return LanguageModel(weights, centroids, [r.lang for r in rows])
+    return LanguageModel(weights, centroids, [r.lang for r in rows], np.array([r.least for r in rows]))
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:

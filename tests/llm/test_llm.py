@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import hashlib
 import math
@@ -154,6 +155,24 @@ def test_languages_of_held_out_texts(spark, sf_mid, docs, empty):
     assert language_id.keep_known_languages(empty).count() == 0
 
 
+def test_texts_in_unlearned_languages_are_rejected(spark, sf_mid):
+    """Made-up texts: three languages without labels, random letters and encoded bytes, short and long."""
+    random = np.random.default_rng(3)
+    unknown = [
+        "Вчера вечером мы долго гуляли по старому городу и говорили о том, как быстро проходит время.",
+        "昨天晚上我们在老城区散步，谈论时间过得多么快，周围的人们又是如何变化的。",
+        "Χθες το βράδυ περπατήσαμε στην παλιά πόλη και μιλήσαμε για το πόσο γρήγορα περνάει ο χρόνος.",
+        *("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz    "), n)) for n in (200, 20_000)),
+        *(base64.b64encode(random.bytes(n)).decode() for n in (200, 20_000)),
+    ]
+    table = spark.read.parquet(os.path.join(sf_mid, "documents.parquet"))
+    model = language_id.fit_languages(table.filter("doc_id % 4 > 0"))
+    texts = spark.createDataFrame([(t,) for t in unknown], "text string")
+    assert texts.filter(model.detect(F.col("text"))["accepted"]).count() == 0
+    held_out = table.filter("doc_id % 4 = 0")
+    assert held_out.filter(model.detect(F.col("text"))["accepted"]).count() >= 0.99 * held_out.count()
+
+
 def test_byte_probabilities_sum_to_one(spark):
     """Over all 256 next bytes of a context, seen or not, the tree's probabilities add up."""
     context = int.from_bytes(b"abca", "big")
