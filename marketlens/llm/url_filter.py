@@ -2,12 +2,16 @@
 
 Fixed host rules judge some URLs. From these labels frequent combinations of URL
 tokens are mined (FP-growth), and combinations that nearly always mean ``block``
-become rules for the URLs that no host rule covers. Rules are found through an
-inverted index from their rarest token.
+become rules for the URLs that no host rule covers. A combination must tell more than
+which sites a host rule names: it has to separate blocked from allowed URLs of the
+same domain, and two host rules must agree on it. Rules are found through an inverted
+index from their rarest token.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +24,10 @@ HOST_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example
 MIN_SUPPORT = 0.005
 MIN_URLS = 25
 MIN_CONFIDENCE = 0.9
+#: Host rules that block a combination, and the greatest probability that its URLs are
+#: blocked by chance, given the share of blocked URLs in their domains.
+MIN_HOST_RULES = 2
+MAX_CHANCE = 0.05
 #: Tokens mined together. A URL with more of them is cut into several baskets, which
 #: bounds the number of combinations.
 BASKET = 10
@@ -53,11 +61,44 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_except(F.array_distinct(F.concat(names, words)), F.array(F.lit("host:"), F.lit("path:")))
 
 
+def found_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """(tokens, mined, confidence) for every rule that occurs in a distinct token set.
+
+    The tokens of a set look up the rules filed under them; a rule is filed under its rarest token.
+    """
+    seen = sets.select("tokens", F.explode("tokens").alias("token"))
+    counts = seen.groupBy("token").count()
+    filed = rules.select(F.col("tokens").alias("mined"), "confidence", F.explode("tokens").alias("token")).join(counts, "token")
+    filed = filed.groupBy("mined", "confidence").agg(F.min_by("token", F.struct("count", "token")).alias("token"))
+    return seen.join(filed, "token").filter(F.size(F.array_except("mined", "tokens")) == 0).select("tokens", "mined", "confidence")
+
+
+def general_rules(rules: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The rules that hold within domains and for several host rules.
+
+    Only domains with both verdicts can show that a combination, and not the domain, means ``block``.
+    """
+    block = F.when(F.col("verdict") == "block", F.col("n")).otherwise(0)
+    domain = F.substring_index("host", ".", -2).alias("domain")
+    sets = stored(labelled.groupBy("tokens", domain, "rule", "verdict").agg(F.count("*").alias("n")), "labelled")
+    share = sets.groupBy("domain").agg((F.sum(block) / F.sum("n")).alias("share"))
+    uses = found_rules(sets.select("tokens").distinct(), rules).join(sets, "tokens").join(share, "domain")
+    mixed = F.col("share") < 1
+    held = uses.groupBy(F.col("mined").alias("tokens")).agg(
+        F.count_distinct(F.when(F.col("verdict") == "block", F.col("rule"))).alias("host_rules"),
+        F.sum(F.when(mixed, block)).alias("blocked"),
+        F.sum(F.when(mixed, F.col("n"))).alias("all"),
+        F.sum(F.when(mixed & (F.col("share") > 0), block * F.log("share"))).alias("chance"),
+    )
+    held = held.filter((F.col("host_rules") >= MIN_HOST_RULES) & (F.col("blocked") >= MIN_CONFIDENCE * F.col("all")) & (F.col("chance") <= math.log(MAX_CHANCE)))
+    return rules.join(held.select("tokens"), "tokens", "left_semi")
+
+
 def mined_rules(labelled: DataFrame) -> DataFrame:
     """Token combinations that mean ``block``: (tokens, confidence, support).
 
-    ``labelled`` has tokens and verdict. A combination is left out if a part of it is a
-    rule already. At most 1 / ``MIN_SUPPORT`` tokens per basket slot are frequent, which
+    ``labelled`` has host, tokens, and the host rule with its verdict. A combination is
+    left out if a part of it is a rule already. At most 1 / ``MIN_SUPPORT`` tokens per basket slot are frequent, which
     bounds the rules whatever the number of URLs.
     """
     label = F.when(F.col("verdict") == "block", F.lit(_BLOCK)).otherwise(F.lit(_ALLOW))
@@ -66,7 +107,8 @@ def mined_rules(labelled: DataFrame) -> DataFrame:
     baskets = stored(baskets.filter(F.size("part") > 0).select(F.concat("part", F.array("label")).alias("items")), "baskets")
     support = min(1.0, max(MIN_SUPPORT, MIN_URLS / max(baskets.count(), 1)))
     rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(baskets).associationRules
-    rules = stored(rules.filter(F.array_contains("consequent", _BLOCK)).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"), "rules")
+    rules = stored(rules.filter(F.array_contains("consequent", _BLOCK)).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"), "combinations")
+    rules = stored(general_rules(rules, labelled), "rules")
     smaller = rules.select(F.col("tokens").alias("part"))
     contains = (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0)
     anchored = smaller.withColumn("token", F.element_at("part", 1))
@@ -85,15 +127,10 @@ def filtered_urls(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
     pages = pages.withColumn("fixed", host_rule(F.col("host"), F.col("path"))).withColumn("tokens", F.array_sort(url_tokens(F.col("host"), F.col("path"))))
     pages = stored(pages, "urls")
-    rules = mined_rules(pages.filter("fixed is not null").select("tokens", F.col("fixed.verdict").alias("verdict")))
+    rules = mined_rules(pages.filter("fixed is not null").select("host", "tokens", "fixed.rule", "fixed.verdict"))
 
-    # Each distinct token set is matched once: its tokens look up the rules filed under them.
-    sets = pages.filter("fixed is null and size(tokens) > 0").select("tokens").distinct()
-    seen = sets.select("tokens", F.explode("tokens").alias("token"))
-    counts = seen.groupBy("token").count()
-    filed = rules.select(F.col("tokens").alias("mined"), "confidence", F.explode("tokens").alias("token")).join(counts, "token")
-    filed = filed.groupBy("mined", "confidence").agg(F.min_by("token", F.struct("count", "token")).alias("token"))
-    hits = seen.join(filed, "token").filter(F.size(F.array_except("mined", "tokens")) == 0)
+    # Each distinct token set is matched once.
+    hits = found_rules(pages.filter("fixed is null and size(tokens) > 0").select("tokens").distinct(), rules)
     best = hits.groupBy("tokens").agg(F.max(F.struct("confidence", "mined")).alias("best")).select("tokens", F.col("best.mined").alias("mined"))
 
     judged = pages.join(best, "tokens", "left")

@@ -235,3 +235,13 @@ def test_urls_follow_fixed_then_mined_rules(spark):
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.filtered_urls(rows).collect()}
     assert len(found) == rows.count() and [found[i] for i in range(len(cases))] == list(cases.values())
     assert url_filter.filtered_urls(rows.limit(0)).count() == 0
+
+
+def test_mined_rules_do_not_repeat_one_host_rule(spark):
+    """Made-up URLs: two host rules block German pages, one blocks all Spanish ones, and one site has only German pages."""
+    urls = [f"http://s{i}.example.net/{lang}/{i}" for lang in ("en", "en", "de", "es") for i in range(40)]
+    urls += [f"http://shop.example.com/de/{i}" for i in range(40)]
+    new = {"http://a.org/de/1": "block", "http://a.org/es/1": "allow", "http://shop.example.com/en/1": "allow"}
+    rows = spark.createDataFrame(list(enumerate([*new, *urls])), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_filter.filtered_urls(rows).collect()}
+    assert [found[i] for i in range(len(new))] == list(new.values())
