@@ -21,6 +21,12 @@ def unpacked(df: DataFrame, *added: str) -> DataFrame:
     return df.select(*[F.col("row").getField(c).alias(c) for c in own], *added)
 
 
+def lower_ascii(text: Column) -> Column:
+    """A-Z in lower case; every other character as it is."""
+    mixed = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(mixed)  # much faster
+
+
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
