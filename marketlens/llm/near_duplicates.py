@@ -13,12 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.shingles import mix, shingle_sets, similarity_sketches, text_blocks
+from marketlens.llm.shingles import mix, set_digests, shingle_sets, similarity_sketches, text_blocks
 from marketlens.llm.tables import corpus_table, stored
 
 BANDS, ROWS = 32, 4
@@ -27,11 +26,6 @@ MIN_PERCENT = 75
 BLOCK_SHINGLES = 1_000_000
 
 
-def _digests(sets: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    ends = np.cumsum(sizes)
-    return [xxhash.xxh3_128_digest(sets[e - n : e]) for e, n in zip(ends, sizes)]
-
-
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in text_blocks(batch.column(1)):
@@ -45,7 +39,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     batch.column(0).slice(row, len(sizes)),
                     pa.array(sizes),
-                    pa.array(_digests(sets, sizes), pa.binary()),
+                    pa.array(set_digests(sets, sizes), pa.binary()),
                     pa.ListArray.from_arrays(ends, keys.astype(np.int64, copy=False).reshape(-1)),
                 ],
                 ["doc_id", "n_shingles", "set_id", "bands"],
@@ -84,7 +78,7 @@ def _bucket_links(bucket: pa.Table) -> pa.Table:
     for row, data, offsets in text_blocks(bucket["text"].combine_chunks()):
         own, n = shingle_sets(data, offsets)
         wanted = bucket["set_id"].slice(row, len(n)).to_pylist()
-        right = np.array([a == b for a, b in zip(_digests(own, n), wanted)], bool)  # repeated doc_ids may have other texts
+        right = np.array([a == b for a, b in zip(set_digests(own, n), wanted)], bool)  # repeated doc_ids may have other texts
         sets.append(own[np.repeat(right, n)])
         sizes.append(n[right])
         kept.append(row + np.flatnonzero(right))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SHINGLE_WORDS = 5
 #: Bytes of text worked on at once; a longer single text is taken whole.
@@ -126,6 +127,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WOR
     return np.concatenate(sets), sizes
 
 
+def set_digests(sets: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """128 bits that stand for each sorted set."""
+    ends = np.cumsum(sizes)
+    return [xxhash.xxh3_128_digest(sets[e - n : e]) for e, n in zip(ends, sizes)]
+
+
 def similarity_sketches(elements: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
     """Fast similarity sketches: one row of ``length`` values per non-empty set.
 
