@@ -25,7 +25,7 @@ from marketlens.llm.tables import corpus_table, stored
 WORDS = 4
 MIN_PERCENT = 85
 #: How much a band's lesser sets grow from the smallest to the largest.
-BAND_STEP = 1.5
+BAND_STEP = 2
 #: Signature bits per element, at least.
 BITS = 4
 #: N-grams compared in one task; a tile with more is compared block by block.
@@ -34,59 +34,65 @@ BLOCK_NGRAMS = 1_000_000
 
 @dataclass
 class Bands:
-    """Sizes of sets that may be similar: the smallest and largest of each band, and
-    how many elements two similar sets in it differ in at most. Bands overlap, so that any similar
-    pair has one in common."""
+    """Ranges of set sizes. They overlap, so that any similar pair has one in common.
+
+    Sets in a band are cut into ``slices``, more than any two similar ones differ in.
+    """
 
     low: np.ndarray
     high: np.ndarray
-    differ: np.ndarray
+    slices: np.ndarray
+    percent: int
 
     @classmethod
     def of(cls, percent: int) -> Bands:
         low = [1]
         while low[-1] < 1 << 40:
-            low.append(max(low[-1] + 1, int(low[-1] * BAND_STEP)))
+            low.append(low[-1] * BAND_STEP)
         low = np.array(low)
         lesser = low[1:] - 1
         high = 100 * lesser // percent
-        return cls(low[:-1], high, (lesser + high) * (100 - percent) // (100 + percent))
+        differ = (lesser + high) * (100 - percent) // (100 + percent)
+        return cls(low[:-1], high, 1 + differ + differ // 8, percent)
+
+    def most_unlike(self, sizes: np.ndarray) -> np.ndarray:
+        """In how many elements a set can differ from a similar one."""
+        return (sizes + 100 * sizes // self.percent) * (100 - self.percent) // (100 + self.percent)
 
 
-def _slice_keys(sets: np.ndarray, sizes: np.ndarray, band: np.ndarray, differ: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each slice of each set, and how many keys each set has.
+def _slice_keys(sets: np.ndarray, sizes: np.ndarray, band: np.ndarray, slices: np.ndarray, keep: np.ndarray) -> np.ndarray:
+    """Keys of the ``keep`` fullest slices of each set.
 
-    There are some slices to spare, so that similar sets agree in several. The emptiest
-    ones say least; as many are left out as still leave one that both sets keep.
+    Similar sets disagree in fewer slices than either of them keeps. So the fullest
+    slice in which they agree is one that both keep: all sets order equal slices alike.
     """
-    spare = differ // 8
-    slices = differ + 1 + spare
     first = np.cumsum(slices) - slices
-    owner = np.repeat(np.arange(len(sizes)), sizes)
     drawn = mix(sets + np.uint64(1))
-    place = first[owner] + ((drawn >> np.uint64(32)) * slices[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    shares = np.repeat(slices.astype(np.uint64), sizes)
+    place = np.repeat(first, sizes) + ((drawn >> np.uint64(32)) * shares >> np.uint64(32)).astype(np.int64)
     content = np.zeros(int(slices.sum()), np.uint64)
     np.add.at(content, place, drawn)
     filled = np.bincount(place, minlength=len(content))
     owner = np.repeat(np.arange(len(sizes)), slices)
     number = np.arange(len(content)) - first[owner]
     order = np.lexsort((content, filled, owner))
-    kept = order[number >= spare[owner]]
+    kept = order[number >= (slices - keep)[owner]]
     salt = (band[owner[kept]].astype(np.uint64) << np.uint64(40)) + number[kept].astype(np.uint64)
-    return mix(content[kept] + mix(salt)), slices - spare
+    return mix(content[kept] + mix(salt))
 
 
 def tile_keys(sets: np.ndarray, sizes: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     """The tiles of all sets one after another, and their number per set."""
     first, last = np.searchsorted(bands.high, sizes), np.searchsorted(bands.low, sizes, "right") - 1
+    unlike = bands.most_unlike(sizes)
     keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for step in range(int((last - first).max(initial=-1)) + 1):
-        band = np.minimum(first + step, last)
-        own = (first + step <= last) & (sizes > 0) & (bands.differ[band] > 0)  # else only equal sets are similar
+        own = (first + step <= last) & (unlike > 0)  # else only equal sets are similar
         if own.any():
-            found, counts = _slice_keys(sets[np.repeat(own, sizes)], sizes[own], band[own], bands.differ[band[own]])
-            keys.append(found)
-            owners.append(np.repeat(np.flatnonzero(own), counts))
+            band = first[own] + step
+            keep = np.minimum(unlike[own] + 1, bands.slices[band])
+            keys.append(_slice_keys(sets[np.repeat(own, sizes)], sizes[own], band, bands.slices[band], keep))
+            owners.append(np.repeat(np.flatnonzero(own), keep))
     owners = np.concatenate(owners)
     return np.concatenate(keys)[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sizes))
 
@@ -187,9 +193,11 @@ def _tile_links(width: int, percent: int):
 
 def _groups(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, component) for the class representatives that are similar to others."""
-    members = stored(classes.select("rep", "set_id", "n_shingles", F.explode("tiles").alias("tile")), "tiles")
+    placed = classes.select("rep", F.explode("tiles").alias("tile"))
+    shared = placed.groupBy("tile").count().filter("count > 1").select("tile")
+    members = stored(placed.join(shared, "tile").join(classes.select("rep", "set_id", "n_shingles"), "rep"), "tiles")
     content = F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("content")
-    tiles = members.groupBy("tile").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.min("rep").alias("hub"), content).filter("n > 1")
+    tiles = members.groupBy("tile").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.min("rep").alias("hub"), content)
     tiles = tiles.groupBy("n", "size", "hub", "content").agg(F.min("tile").alias("tile"))  # tiles with the same members count once
     members = stored(members.join(tiles.select("tile", "n", "size", "hub"), "tile"), "shared-tiles")
 
