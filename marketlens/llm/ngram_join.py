@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
@@ -28,8 +28,9 @@ MIN_PERCENT = 85
 BAND_STEP = 2
 #: Signature bits per element, at least.
 BITS = 4
-#: N-grams compared in one task; a tile with more is compared block by block.
-BLOCK_NGRAMS = 1_000_000
+#: Signatures compared in one task: their n-grams, and SET_COST for each. A tile with more is compared block by block.
+BLOCK = 4_000_000
+SET_COST = 1000
 
 
 @dataclass
@@ -131,8 +132,8 @@ def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, n_shingles long, set_id binary, bits binary, tiles array<long>")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of class representatives whose sets are similar."""
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of class representatives whose signatures allow them to be similar."""
 
     def possible(bits_a: pa.Array, n_a: pa.Array, bits_b: pa.Array, n_b: pa.Array) -> pa.Array:
         found = []
@@ -142,6 +143,14 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int
             found.append(_enough((n + m - unlike) // 2, n, m, percent))
         return pa.array(found, pa.bool_())
 
+    for end in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("rep").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}")), end)
+    return pairs.filter(F.arrow_udf(possible, "boolean")("bits_a", "n_a", "bits_b", "n_b")).select("a", "b")
+
+
+def _judged(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b, similar) for pairs of class representatives, by their whole texts."""
+
     def similar(text_a: pa.Array, set_a: pa.Array, text_b: pa.Array, set_b: pa.Array) -> pa.Array:
         found = []
         for one, a, other, b in zip(text_a, set_a.to_pylist(), text_b, set_b.to_pylist()):
@@ -151,71 +160,75 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int
         return pa.array(found, pa.bool_())
 
     for end in ("a", "b"):
-        own = classes.select(F.col("rep").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}"), F.col("set_id").alias(f"set_{end}"))
-        pairs = pairs.join(own, end)
-    near = pairs.filter(F.arrow_udf(possible, "boolean")("bits_a", "n_a", "bits_b", "n_b")).select("a", "b", "set_a", "set_b")
-    near = stored(near, "possible-links")
-    for end in ("a", "b"):
-        near = near.join(docs.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")), end)
-    return near.filter(F.arrow_udf(similar, "boolean")("text_a", "set_a", "text_b", "set_b")).select("a", "b")
+        own = classes.select(F.col("rep").alias(end), F.col("set_id").alias(f"set_{end}"))
+        pairs = pairs.join(own, end).join(docs.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")), end)
+    judged = pairs.select("a", "b", F.arrow_udf(similar, "boolean")("text_a", "set_a", "text_b", "set_b").alias("similar"))
+    return judged.groupBy("a", "b").agg(F.max("similar").alias("similar"))
 
 
-def _tile_links(width: int, percent: int):
-    """Links that connect the similar sets of one tile, or of two of its blocks."""
+def _untested(percent: int, most: int):
+    """For each set of a tile, or of two of its blocks, the ``most`` likeliest links to other groups that no test has refused."""
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.combine_chunks()
-        own, row = [], 0
-        wanted = tile["set_id"].to_pylist()
-        for row, data, offsets in text_blocks(tile["text"].combine_chunks()):
-            sets, sizes = shingle_sets(data, offsets, width)
-            own += [s if d == wanted[row + i] else s[:0] for i, (s, d) in enumerate(zip(np.split(sets, np.cumsum(sizes)[:-1]), set_digests(sets, sizes)))]
-        sizes = np.array([len(s) for s in own])
-        bits = signatures(np.concatenate(own), sizes)
-        length = min(map(len, bits))
-        bits = np.stack([folded(b, length) for b in bits])
-        names, found, rest = tile["rep"].to_numpy(), [], np.arange(len(own))
-        while len(rest) > 1:
-            queue, rest = [rest[0]], rest[1:]
-            while queue and len(rest):
-                one = queue.pop()
-                unlike = np.bitwise_count(bits[rest] ^ bits[one]).sum(axis=1, dtype=np.int64)
-                near = np.flatnonzero(_enough((sizes[rest] + sizes[one] - unlike) // 2, sizes[rest], sizes[one], percent) & (sizes[rest] > 0))
-                near = [i for i in near if _enough(len(np.intersect1d(own[rest[i]], own[one], assume_unique=True)), sizes[rest[i]], sizes[one], percent)]
-                found += [(names[rest[i]], names[one]) for i in near]
-                queue += [rest[i] for i in near]
-                rest = np.delete(rest, near)
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
+        names, groups, sizes = (tile[c].to_numpy() for c in ("rep", "group", "n_shingles"))
+        signed, refused = tile["bits"].to_pylist(), tile["refused"].to_pylist()
+        length = min(map(len, signed))
+        bits = np.stack([folded(b, length) for b in signed])
+        ones, others, differ = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for i in range(len(names)):
+            unlike = np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = np.flatnonzero(_enough((sizes + sizes[i] - unlike) // 2, sizes, sizes[i], percent) & (groups != groups[i]))
+            if refused[i]:
+                near = near[~np.isin(names[near], refused[i])]
+            near = near[np.argsort(unlike[near], kind="stable")[:most]]
+            ones.append(np.full(len(near), names[i]))
+            others.append(names[near])
+            differ.append(unlike[near])
+        return pa.table({"tile": pa.array([tile["tile"][0].as_py()] * sum(map(len, ones)), pa.int64()), "one": np.concatenate(ones), "other": np.concatenate(others), "unlike": np.concatenate(differ)})
 
     return link
 
 
-def _groups(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """(node, component) for the class representatives that are similar to others."""
+def _tiles(classes: DataFrame) -> DataFrame:
+    """(tile, rep, hub, size) for the tiles that several sets share; ``hub`` is the least of them."""
     placed = classes.select("rep", F.explode("tiles").alias("tile"))
     shared = placed.groupBy("tile").count().filter("count > 1").select("tile")
-    members = stored(placed.join(shared, "tile").join(classes.select("rep", "set_id", "n_shingles"), "rep"), "tiles")
-    content = F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("content")
-    tiles = members.groupBy("tile").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.min("rep").alias("hub"), content)
+    members = stored(placed.join(shared, "tile").join(classes.select("rep", "n_shingles"), "rep"), "tiles")
+    content = F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("content")
+    tiles = members.groupBy("tile").agg(F.count("*").alias("n"), F.sum(F.col("n_shingles") + SET_COST).alias("size"), F.min("rep").alias("hub"), content)
     tiles = tiles.groupBy("n", "size", "hub", "content").agg(F.min("tile").alias("tile"))  # tiles with the same members count once
-    members = stored(members.join(tiles.select("tile", "n", "size", "hub"), "tile"), "shared-tiles")
+    return stored(members.select("rep", "tile").join(tiles.select("tile", "size", "hub"), "tile"), "shared-tiles")
+
+
+def _groups(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, component) for the class representatives that are similar to others."""
+    members = _tiles(classes)
 
     # Every set is compared with the first one of its tiles. That connects most groups, however large.
     pairs = members.filter("rep <> hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()
-    links = stored(_confirmed(pairs, classes, docs, width, percent), "links")
-
-    # What is left are tiles with sets of several groups that have not been compared with each other.
-    groups, group = connected_components(links), F.coalesce("component", "rep")
-    open_tiles = members.filter("n > 2").join(groups, F.col("rep") == F.col("node"), "left").groupBy("tile", "size").agg(F.min(group).alias("least"), F.max(group).alias("most"))
-    open_tiles = open_tiles.filter("least <> most").select("tile", F.ceil(F.col("size") / BLOCK_NGRAMS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.expr("filter(sequence(0, blocks - 1), i -> blocks = 1 or i <> own)"))
-    placed = members.select("tile", "rep", "set_id").join(open_tiles, "tile").withColumn("own", own).withColumn("other", other)
-    placed = placed.select("tile", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "rep", "set_id")
-    texts = placed.join(docs, placed.rep == docs.doc_id).drop("doc_id")
-    more = stored(texts.groupBy("tile", "low", "high").applyInArrow(_tile_links(width, percent), "a long, b long"), "links")
-    return groups if more.isEmpty() else connected_components(links.unionByName(more))
+    judged = stored(_judged(_possible(pairs, classes, percent), classes, docs, width, percent), "links")
+    most = 1
+    while True:
+        # Then sets are compared across the groups found so far, until no untested link is possible.
+        groups = connected_components(judged.filter("similar").select("a", "b"))
+        grouped = members.join(groups, F.col("rep") == F.col("node"), "left").withColumn("group", F.coalesce("component", "rep"))
+        mixed = grouped.groupBy("tile").agg(F.min("group").alias("least"), F.max("group").alias("greatest")).filter("least <> greatest")
+        ends = F.explode(F.array(F.struct(F.col("a").alias("rep"), F.col("b").alias("no")), F.struct(F.col("b").alias("rep"), F.col("a").alias("no"))))
+        refused = judged.filter("not similar").select(ends.alias("e")).groupBy("e.rep").agg(F.collect_set("e.no").alias("refused"))
+        left = grouped.join(mixed.select("tile"), "tile").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+        left = left.withColumn("own", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
+        left = left.withColumn("next", F.explode(F.expr("filter(sequence(0, blocks - 1), i -> blocks = 1 or i <> own)")))
+        left = left.select("tile", F.least("own", "next").alias("low"), F.greatest("own", "next").alias("high"), "rep", "group")
+        left = left.join(classes.select("rep", "n_shingles", "bits"), "rep").join(refused, "rep", "left")
+        found = stored(left.groupBy("tile", "low", "high").applyInArrow(_untested(percent, most), "tile long, one long, other long, unlike long"), "possible-links")
+        if found.isEmpty():
+            return groups
+        members = members.join(found.select("tile").distinct(), "tile", "left_semi")
+        likeliest = Window.partitionBy("one").orderBy("unlike", "other")
+        pairs = found.select("one", "other", "unlike").distinct().withColumn("place", F.row_number().over(likeliest)).filter(F.col("place") <= most)
+        pairs = pairs.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b")).distinct()
+        judged = stored(judged.unionByName(_judged(pairs, classes, docs, width, percent)), "links")
+        most *= 4
 
 
 def similar_groups(docs: DataFrame, width: int = WORDS, percent: int = MIN_PERCENT) -> DataFrame:

@@ -50,10 +50,10 @@ def _components(rows: list[tuple], width: int, percent: int) -> dict:
     return found
 
 
-@pytest.mark.parametrize("block", [1_000_000, 500])
+@pytest.mark.parametrize("block", [4_000_000, 20_000])
 def test_similar_groups_match_brute_force(spark, monkeypatch, block):
     """Tight, loose and chained groups of copies, sizes from none to long, odd rows and a clashing column."""
-    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", block)
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     texts = [None, "", " \n", "one", "One", "one two", "x " * 20_000, "é ü 日本 語"]
     for size, most in ((12, 1), (40, 2), (150, 6), (400, 12)):
         base = _words(size, size)
