@@ -207,12 +207,13 @@ def _groups(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> Da
     # Every set is compared with the first one of its tiles. That connects most groups, however large.
     pairs = members.filter("rep <> hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()
     judged = stored(_judged(_possible(pairs, classes, percent), classes, docs, width, percent), "links")
-    most = 1
+    most, untested = 1, None
     while True:
         # Then sets are compared across the groups found so far, until no untested link is possible.
         groups = connected_components(judged.filter("similar").select("a", "b"))
         grouped = members.join(groups, F.col("rep") == F.col("node"), "left").withColumn("group", F.coalesce("component", "rep"))
         mixed = grouped.groupBy("tile").agg(F.min("group").alias("least"), F.max("group").alias("greatest")).filter("least <> greatest")
+        mixed = mixed if untested is None else mixed.join(untested, "tile", "left_semi")
         ends = F.explode(F.array(F.struct(F.col("a").alias("rep"), F.col("b").alias("no")), F.struct(F.col("b").alias("rep"), F.col("a").alias("no"))))
         refused = judged.filter("not similar").select(ends.alias("e")).groupBy("e.rep").agg(F.collect_set("e.no").alias("refused"))
         left = grouped.join(mixed.select("tile"), "tile").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
@@ -223,7 +224,7 @@ def _groups(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> Da
         found = stored(left.groupBy("tile", "low", "high").applyInArrow(_untested(percent, most), "tile long, one long, other long, unlike long"), "possible-links")
         if found.isEmpty():
             return groups
-        members = members.join(found.select("tile").distinct(), "tile", "left_semi")
+        untested = found.select("tile").distinct()
         likeliest = Window.partitionBy("one").orderBy("unlike", "other")
         pairs = found.select("one", "other", "unlike").distinct().withColumn("place", F.row_number().over(likeliest)).filter(F.col("place") <= most)
         pairs = pairs.select(F.greatest("one", "other").alias("a"), F.least("one", "other").alias("b")).distinct()
