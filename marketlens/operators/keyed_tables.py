@@ -1,68 +1,81 @@
-"""Keyed Parquet tables that can be merged into or appended to idempotently.
-
-A keyed table is a Parquet folder partitioned by ``bucket = pmod(xxhash64(key),
-n_buckets)``. Partitioning by a hash of the key keeps every key in one bucket,
-so a merge only reads and rewrites the buckets its updates touch (dynamic
-partition overwrite), and the planner prunes the other buckets with dynamic
-partition pruning when joining updates against the table.
-
-Two write modes:
-
-* ``merge_keyed``: union the touched buckets with the updates and keep one
-  row per key, the earliest or the latest by an order column. Re-running with
-  the same or older rows rewrites identical buckets, so it is idempotent.
-* ``append_new_keys``: append only rows whose key is not stored yet (an
-  anti-join against the key column). A replayed batch finds its keys stored
-  and appends nothing, so retries never duplicate rows.
+"""Keyed tables that runs and streams merge into, safe against crashes at any point.
+
+A keyed table is a folder of immutable parts and a log. A merge writes its rows as a
+new part and then one small record that names all current parts; until that record is
+complete, readers see the table as it was. Nothing is overwritten or deleted.
+
+Reading reduces the parts to one row per key: the latest, the earliest, or the sum of a
+count. When parts add up, a merge also joins the newest ones into one part, and older
+ones as long as they are no larger. So the number of parts stays below ``MOST_PARTS``,
+and a row is rewritten a few times however many merges follow.
+
+A run number makes sums repeatable: merging under the number of the last run again
+replaces what that run had merged. One writer at a time: a second one fails on the record.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators.baskets import earliest_per_key, latest_per_key
-from marketlens.session import checkpoint_dir, path_exists, read_parquet
+from marketlens.session import checkpoint_dir, folder_names, join_path, read_parquet
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+MOST_PARTS = 16
+_LOG = "key array<string>, order string, keep string, parts array<struct<name:string,run:long,n:long>>"
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def bucket_of(key: str | Sequence[str], n_buckets: int = DEFAULT_BUCKETS):
-    """Bucket number of a key: a hash of its column(s) modulo the bucket count."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in _keys(key)]), F.lit(n_buckets)).cast("int")
+def _current(spark: SparkSession, path: str) -> tuple[int, Row | None]:
+    """The number of the last record begun, and the last complete record."""
+    names = sorted(folder_names(spark, join_path(path, "log")), reverse=True)
+    for name in names:
+        found = read_parquet(spark, join_path(path, "log", name), T.StructType.fromDDL(_LOG)).first()
+        if found:
+            return int(names[0]), found
+    return int(names[0]) if names else 0, None
 
 
-def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != BUCKET] + [T.StructField(BUCKET, T.IntegerType())])
+def _reduced(rows: DataFrame, key: list[str], order: str, keep: str) -> DataFrame:
+    """One row per key, by a partial-then-final aggregation: copies of a hot key collapse before the shuffle."""
+    if keep == "sum":
+        return rows.groupBy(*key).agg(F.sum(order).cast("long").alias(order)).select(*rows.columns)
+    return (latest_per_key if keep == "latest" else earliest_per_key)(rows, key, order, rows.columns)
 
 
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored rows of a keyed table (with the given row schema), without
-    the bucket column; empty when nothing is stored."""
-    return read_parquet(spark, path, _with_bucket(schema)).drop(BUCKET)
+def _rows(spark: SparkSession, path: str, record: Row, parts: list, columns: list[str] | None = None) -> DataFrame:
+    rows = spark.read.parquet(*[join_path(path, "parts", p.name) for p in parts])
+    if columns:
+        rows = rows.select(*dict.fromkeys([*record.key, record.order, *columns]))
+    return rows if len(parts) == 1 else _reduced(rows, record.key, record.order, record.keep)
+
 
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, one row per key; empty before the first merge."""
+    _, record = _current(spark, path)
+    if record is None:
+        return spark.createDataFrame([], schema)
+    columns = [f.name for f in schema.fields]
+    return _rows(spark, path, record, record.parts, columns).select(*columns)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
 
+def last_run(spark: SparkSession, path: str) -> int | None:
+    """The greatest run number merged so far."""
+    _, record = _current(spark, path)
+    return max((p.run for p in record.parts if p.run is not None), default=None) if record else None
 
-def _by_bucket(rows: DataFrame, n_buckets: int, key, order: str, columns: list[str], pick) -> DataFrame:
-    """One row per key (the bucket is a function of the key, so grouping by
-    bucket and key is grouping by key), then hash-partitioned on the bucket so
-    every task holds whole buckets and writes one file per bucket it holds.
 
-    The pick is a partial-then-final aggregation, so copies of a hot key
-    collapse in each map task before any shuffle; only one row per key is
-    moved to its bucket."""
-    return pick(rows, [BUCKET, *_keys(key)], order, columns).repartition(n_buckets, BUCKET)
+def _write_part(spark: SparkSession, path: str, rows: DataFrame, run: int | None) -> Row:
+    name = uuid.uuid4().hex
+    rows.write.parquet(join_path(path, "parts", name))
+    return Row(name=name, run=run, n=spark.read.schema(rows.schema).parquet(join_path(path, "parts", name)).count())
 
 
 def merge_keyed(
@@ -72,60 +85,44 @@ def merge_keyed(
     key: str | Sequence[str],
     order: str,
     keep: str = "latest",
-    n_buckets: int = DEFAULT_BUCKETS,
+    run: int | None = None,
 ) -> None:
     """Merge ``updates`` into the keyed table at ``path``.
 
-    For every key, the stored row and the update rows compete and the one
-    with the greatest (``keep='latest'``) or smallest (``keep='earliest'``)
-    ``order`` wins; an older row never replaces a newer one.
+    Of the stored row and the update rows of a key, the one with the greatest
+    (``keep='latest'``) or smallest (``'earliest'``) ``order`` stays, so merging again
+    changes nothing. With ``'sum'`` the column ``order`` is added up over all merges; give
+    each merge the number of its run, in rising order.
     """
-    if keep not in ("latest", "earliest"):
-        raise ValueError("keep must be 'latest' or 'earliest'")
-    columns = updates.columns
-    pick = latest_per_key if keep == "latest" else earliest_per_key
-    fresh = updates.withColumn(BUCKET, bucket_of(key, n_buckets))
-    existing = _exists(spark, path)
-    if existing:
-        stored = read_parquet(spark, path, _with_bucket(updates.schema))
-        touched = fresh.select(BUCKET).distinct()
-        stored = stored.join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
-        candidates = stored.unionByName(fresh.select(*columns, BUCKET))
-    else:
-        candidates = fresh
-    merged = _by_bucket(candidates, n_buckets, key, order, [*columns, BUCKET], pick)
-    if existing:
-        # Materialise the merge in the shared checkpoint folder before
-        # replacing the buckets it was read from.
-        checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def append_new_keys(
-    spark: SparkSession,
-    path: str,
-    rows: DataFrame,
-    key: str | Sequence[str],
-    order: str,
-    n_buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Append to the keyed table the rows whose key it does not hold yet.
-
-    Among new rows with one key, the one with the smallest ``order`` is
-    appended. Stored rows are never changed.
+    if keep not in ("latest", "earliest", "sum"):
+        raise ValueError("keep must be 'latest', 'earliest' or 'sum'")
+    number, record = _current(spark, path)
+    mine = Row(key=_keys(key), order=order, keep=keep, parts=[])
+    if record and (record.key, record.order, record.keep) != (mine.key, order, keep):
+        raise ValueError(f"the table at {path} has another key, order or rule")
+    new = _write_part(spark, path, _reduced(updates, mine.key, order, keep), run)
+    parts = [p for p in record.parts if run is None or p.run != run] if record else []
+    if len(parts) + 1 >= MOST_PARTS:
+        parts = _joined(spark, path, mine, parts)
+    spark.createDataFrame([(mine.key, order, keep, [*parts, new])], _LOG).coalesce(1).write.parquet(join_path(path, "log", f"{number + 1:012d}"))
+
+
+def _joined(spark: SparkSession, path: str, record: Row, parts: list) -> list:
+    """The newest half of the parts as one, with older ones that are no larger than those after them."""
+    first = len(parts) // 2
+    while first and parts[first - 1].n <= sum(p.n for p in parts[first:]):
+        first -= 1
+    run = max((p.run for p in parts[first:] if p.run is not None), default=None)
+    return [*parts[:first], _write_part(spark, path, _rows(spark, path, record, parts[first:]), run)]
+
+
+def append_new_keys(spark: SparkSession, path: str, rows: DataFrame, key: str | Sequence[str], order: str) -> None:
+    """Add the rows whose key the table does not hold yet; stored rows never change.
+
+    Among new rows with one key, the one with the smallest ``order`` is added.
     """
-    columns = rows.columns
-    first = _by_bucket(rows.withColumn(BUCKET, bucket_of(key, n_buckets)), n_buckets, key, order, [*columns, BUCKET], earliest_per_key)
-    if _exists(spark, path):
-        stored_keys = read_parquet(spark, path, _with_bucket(rows.schema)).select(*_keys(key), BUCKET)
-        first = first.join(stored_keys, [*_keys(key), BUCKET], "left_anti")
-    first.write.mode("append").partitionBy(BUCKET).parquet(path)
+    stored = read_keyed(spark, path, rows.schema).select(*_keys(key))
+    merge_keyed(spark, path, rows.join(stored, _keys(key), "left_anti").select(*rows.columns), key, order, keep="earliest")
 
 
 # --- claims by run ---------------------------------------------------------

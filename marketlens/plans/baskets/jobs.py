@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 from marketlens.functions.items import basket_items, pair_text
 from marketlens.operators import baskets as B
 from marketlens.operators.baskets import earliest_per_key
-from marketlens.operators.keyed_tables import RUN, claim_new_keys, merge_keyed, read_claims, read_keyed, replace_run, run_ids
+from marketlens.operators.keyed_tables import RUN, claim_new_keys, last_run, merge_keyed, read_claims, read_keyed, run_ids
 from marketlens.operators.ranking import SortKey, rank_keys, top_k
-from marketlens.plans.baskets.queries import FEED_COLUMNS, dedup_lines
+from marketlens.plans.baskets.queries import FEED_COLUMNS
 from marketlens.session import checkpoint_dir, join_path, read_parquet, work_dir
 from marketlens.sources import files
 from marketlens.sources.schemas import BASKET_LINES
@@ -164,7 +164,7 @@ def basket_text_exports(spark: SparkSession, source_dir: str, out_dir: str | Non
 def dedup_into_table(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
     """Merge the feed into a line table keyed by line_id, each line from its
     earliest load; rerunning with the same input leaves it unchanged."""
-    lines = dedup_lines(feed)
+    lines = feed.select(*FEED_COLUMNS)
     merge_keyed(spark, table, lines, "line_id", "received_at", keep="earliest")
     return read_keyed(spark, table, lines.schema).select(*FEED_COLUMNS)
 
@@ -200,16 +200,17 @@ def _latest_micros(feed: DataFrame) -> int | None:
     return feed.agg(F.max(F.unix_micros("received_at"))).collect()[0][0]
 
 
-DELTA_SCHEMA = T.StructType([T.StructField("item", T.StringType()), T.StructField("n", T.LongType())])
+COUNT_SCHEMA = T.StructType([T.StructField("item", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def _repair_deltas(spark: SparkSession, lines_table: str, deltas_table: str, schema: T.StructType) -> None:
-    """Give every run that claimed lines its item-count delta. A run that
-    failed after claiming gets its delta here, from its claimed lines."""
-    missing = set(run_ids(spark, lines_table, schema)) - set(run_ids(spark, deltas_table, DELTA_SCHEMA))
-    for run in sorted(missing):
-        lines = read_claims(spark, lines_table, schema).where(F.col(RUN) == F.lit(run)).select("line")
-        replace_run(B.item_counts(lines), deltas_table, run)
+def _count_claimed_lines(spark: SparkSession, lines_table: str, counts_table: str, schema: T.StructType) -> None:
+    """Merge the item counts of every run that claimed lines and isn't counted
+    yet, in order; a run that failed after claiming is counted here too."""
+    counted = last_run(spark, counts_table)
+    for run in run_ids(spark, lines_table, schema):
+        if counted is None or run > counted:
+            lines = read_claims(spark, lines_table, schema).where(F.col(RUN) == F.lit(run)).select("line")
+            merge_keyed(spark, counts_table, B.item_counts(lines), "item", "n", keep="sum", run=run)
 
 
 def daily_refresh_run(spark: SparkSession, feed: DataFrame, state_dir: str, cutoff_micros: int | None = None, k: int = TOP_K) -> DataFrame:
@@ -219,10 +220,10 @@ def daily_refresh_run(spark: SparkSession, feed: DataFrame, state_dir: str, cuto
     record the new high mark. Returns the top-k rows.
 
     Work is incremental: a run claims its new lines in a partition of the
-    line table of its own and adds an item-count delta; the outputs are the
-    summed deltas. Runs are numbered in order of their start, whatever their
+    line table of its own and merges their item counts; the outputs are the
+    sums. Runs are numbered in order of their start, whatever their
     cut-off. A failed or repeated run is safe: lines that any other run claimed
-    are not claimed again, deltas missing after a failure are rebuilt from the
+    are not claimed again, counts missing after a failure are made from the
     claims, outputs are rewritten whole, and the mark moves last. Lines that a
     failed run had claimed stay stored, also if the next cut-off is earlier.
     """
@@ -230,7 +231,7 @@ def daily_refresh_run(spark: SparkSession, feed: DataFrame, state_dir: str, cuto
     if cutoff_micros is None:
         cutoff_micros = _latest_micros(feed)
     lines_table = join_path(state_dir, "lines")
-    deltas_table = join_path(state_dir, "deltas")
+    counts_table = join_path(state_dir, "counts")
     received = F.unix_micros("received_at")
     new = feed.select(*FEED_COLUMNS)
     if mark is not None:
@@ -238,11 +239,10 @@ def daily_refresh_run(spark: SparkSession, feed: DataFrame, state_dir: str, cuto
     if cutoff_micros is not None:
         new = new.where(received <= F.lit(cutoff_micros))
         checkpoint_dir(spark)
-        earlier = run_ids(spark, lines_table, new.schema) + run_ids(spark, deltas_table, DELTA_SCHEMA)
+        earlier = [*run_ids(spark, lines_table, new.schema), last_run(spark, counts_table) or 0]
         claim_new_keys(new, lines_table, "line_id", "received_at", max(earlier, default=0) + 1)
-    _repair_deltas(spark, lines_table, deltas_table, new.schema)
-    totals = read_claims(spark, deltas_table, DELTA_SCHEMA).groupBy("item").agg(F.sum("n").cast("long").alias("n"))
-    counts = totals.persist(StorageLevel.MEMORY_AND_DISK)
+    _count_claimed_lines(spark, lines_table, counts_table, new.schema)
+    counts = read_keyed(spark, counts_table, COUNT_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         top = write_basket_outputs(counts, join_path(state_dir, "outputs"), k)
         result = spark.createDataFrame(top.collect(), top.schema)

@@ -93,6 +93,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return status is not None and bool(status.isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds; none if it doesn't exist."""
+    if not is_folder(spark, path):
+        return []
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return [f.getPath().getName() for f in jpath.getFileSystem(sc._jsc.hadoopConfiguration()).listStatus(jpath)]
+
+
 def read_parquet(spark: SparkSession, path: str, schema):
     """Read a Parquet folder with a declared schema; a missing folder or one
     with no data files reads as an empty table."""

@@ -12,13 +12,11 @@ Stateful pieces:
 * Each ``line_id`` counts once, from its earliest load. A batch claims its
   new lines: the earliest row per line_id within the batch, minus lines that
   earlier batches claimed (an anti-join on line_id). Claims are written to a
-  line table partitioned by batch id (``run_id``), and the batch's count
-  deltas to a delta table partitioned the same way. Both writes replace only that batch's
-  partition, so a batch replayed after a failure rewrites identical data:
-  exactly-once without relying on row order inside a batch. Redeliveries can
-  come days later, so this state is not bounded by a watermark.
-* Running counts are the sums of the deltas; after each batch the totals of
-  the items (or days) it touched are upserted into a keyed result table.
+  line table partitioned by batch id (``run_id``), where a replayed batch
+  replaces its own partition. Redeliveries can come days later, so this state
+  is not bounded by a watermark.
+* A batch's counts are merged into a keyed table under the batch id, so a
+  replayed batch counts once; running counts are that table's sums.
 * The hourly window uses a two-day watermark on ``written_at``: lines later
   than that are dropped and finished windows are emitted once; within an
   open hour a line counts once.
@@ -34,15 +32,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.items import basket_items, utc_day
-from marketlens.operators.baskets import top_order
-from marketlens.operators.keyed_tables import RUN, append_new_keys, claim_new_keys, merge_keyed, read_claims, replace_run
+from marketlens.operators.baskets import item_counts, top_order
+from marketlens.operators.keyed_tables import append_new_keys, claim_new_keys, merge_keyed, read_keyed
 from marketlens.operators.ranking import top_k_per_group
 from marketlens.session import checkpoint_dir, is_folder, join_path, read_parquet
 from marketlens.sources.schemas import BASKET_LINES, LISTINGS
 
 FEED_COLUMNS = [f.name for f in BASKET_LINES.fields]
-ITEM_DELTA = T.StructType([T.StructField("item", T.StringType()), T.StructField("n", T.LongType())])
-DAY_ITEM_DELTA = T.StructType([T.StructField("day", T.DateType())] + list(ITEM_DELTA.fields))
+DAY_ITEM_COUNTS = T.StructType().add("day", "date").add("item", "string").add("n", "long")
 
 
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -103,23 +100,14 @@ def ingest_baskets(stream: DataFrame, table: str, checkpoint: str, available_now
 
 
 def running_item_counts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, state: str | None = None) -> StreamingQuery:
-    """Occurrence count of every item over distinct lines. After each batch
-    the totals of the items it touched are upserted into ``table`` (keyed by
-    item). ``state`` holds the claimed lines and per-batch deltas (default:
-    beside ``table``)."""
-    state = state or f"{table.rstrip('/')}_state"
-    lines_table, deltas = join_path(state, "lines"), join_path(state, "deltas")
+    """Occurrence count of every item over distinct lines, summed in the keyed
+    table ``table``. ``state`` holds the claimed lines (default: beside ``table``)."""
+    lines_table = join_path(state or f"{table.rstrip('/')}_state", "lines")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         checkpoint_dir(spark)
-        new_lines = claim_new_lines(df, lines_table, batch_id)
-        delta = new_lines.select(F.explode(basket_items("line")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-        replace_run(delta, deltas, batch_id)
-        all_deltas = read_claims(spark, deltas, ITEM_DELTA).where(F.col(RUN) <= F.lit(batch_id))
-        touched = all_deltas.where(F.col(RUN) == F.lit(batch_id)).select("item")
-        totals = all_deltas.join(touched, "item", "left_semi").groupBy("item").agg(F.sum("n").cast("long").alias("n"))
-        merge_keyed(spark, table, totals, "item", "n", keep="latest")
+        merge_keyed(spark, table, item_counts(claim_new_lines(df, lines_table, batch_id)), "item", "n", keep="sum", run=batch_id)
 
     return _start(stream, checkpoint, batch, available_now=available_now)
 
@@ -128,8 +116,8 @@ def daily_top_items(stream: DataFrame, state: str, top_table: str, checkpoint: s
     """Top-k items per UTC day written, late lines included: each line counts
     once, for the day it was written, however late it arrives. After each
     batch the top-k of every day it touched is rewritten in ``top_table`` (one
-    partition per day). ``state`` holds the claimed lines and per-batch deltas."""
-    lines_table, deltas = join_path(state, "lines"), join_path(state, "deltas")
+    partition per day). ``state`` holds the claimed lines and the counts."""
+    lines_table, counts = join_path(state, "lines"), join_path(state, "counts")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
@@ -140,11 +128,10 @@ def daily_top_items(stream: DataFrame, state: str, top_table: str, checkpoint: s
             .groupBy("day", "item")
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        replace_run(delta, deltas, batch_id)
-        all_deltas = read_claims(spark, deltas, DAY_ITEM_DELTA).where(F.col(RUN) <= F.lit(batch_id))
-        touched = all_deltas.where(F.col(RUN) == F.lit(batch_id)).select("day").distinct()
-        in_touched = all_deltas.join(touched, all_deltas["day"].eqNullSafe(touched["day"]), "left_semi")
-        totals = in_touched.groupBy("day", "item").agg(F.sum("n").cast("long").alias("n"))
+        delta = delta.checkpoint(eager=True)
+        merge_keyed(spark, counts, delta, ["day", "item"], "n", keep="sum", run=batch_id)
+        totals, touched = read_keyed(spark, counts, DAY_ITEM_COUNTS), delta.select("day").distinct()
+        totals = totals.join(touched, totals["day"].eqNullSafe(touched["day"]), "left_semi")
         top = top_k_per_group(totals, ["day"], top_order(), k, name="rank").select(
             "day", F.col("rank").cast("int").alias("rank"), "item", "n"
         )

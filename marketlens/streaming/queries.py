@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marketlens.operators.keyed_tables import read_keyed
 from marketlens.plans.listings.queries import CURRENT_COLUMNS
 from marketlens.session import join_path, work_dir
 from marketlens.sources.schemas import BASKET_LINES, LISTINGS
@@ -63,7 +64,7 @@ def streaming_item_counts(spark: SparkSession, source_dir: str, work: str | None
     work = work or work_dir(spark, "stream_counts")
     table = join_path(work, "counts")
     _run(feeds.running_item_counts(feeds.basket_stream(spark, source_dir), table, join_path(work, "checkpoint")))
-    return feeds.read_result(spark, table, ITEM_COUNTS)
+    return read_keyed(spark, table, ITEM_COUNTS)
 
 
 def streaming_daily_top_items(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
@@ -92,7 +93,7 @@ def streaming_catalog_first_seen(spark: SparkSession, source_dir: str, work: str
     work = work or work_dir(spark, "stream_catalog")
     table = join_path(work, "catalog")
     _run(feeds.catalog_first_seen(feeds.basket_stream(spark, source_dir), table, join_path(work, "checkpoint")))
-    return feeds.read_result(spark, table, FIRST_SEEN)
+    return read_keyed(spark, table, FIRST_SEEN)
 
 
 def streaming_listing_upsert(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
@@ -100,4 +101,4 @@ def streaming_listing_upsert(spark: SparkSession, source_dir: str, work: str | N
     work = work or work_dir(spark, "stream_listings")
     table = join_path(work, "listings")
     _run(feeds.upsert_listings(feeds.listing_stream(spark, source_dir), table, join_path(work, "checkpoint")))
-    return feeds.read_result(spark, table, CURRENT_LISTINGS)
+    return read_keyed(spark, table, CURRENT_LISTINGS)

@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from marketlens.operators.keyed_tables import read_keyed
 from marketlens.plans.baskets import jobs as BJ
 from marketlens.plans.baskets import queries as BQ
 from marketlens.plans.listings import jobs as LJ
@@ -87,9 +88,10 @@ def test_latest_snapshot_merge_is_idempotent(spark, odd_dir, scratch):
     rows = listings(spark, odd_dir)
     oldest = rows.orderBy("scraped_at").limit(500)
     LJ.upsert_snapshots(spark, oldest, table)
-    again = spark.read.parquet(table).select(*current.columns)
+    stored = read_keyed(spark, table, rows.schema)
+    again = stored.select(*current.columns)
     assert_same(again, odd_dir, _sql(LJ, "latest_listing_snapshot"))
-    assert len(spark.read.parquet(table).columns) == len(rows.columns) + 1
+    assert stored.columns == rows.columns and stored.where("description is not null").count() > 0
 
 
 def test_listing_insights_job(spark, sf_mid, scratch):

@@ -343,7 +343,7 @@ def test_hot_keys_keep_results_whole(spark, scratch):
     rows = [(1, i, "hot") for i in range(1000)] + [(k, 5, f"line{k}") for k in range(2, 2001)]
     updates = spark.createDataFrame(rows, "line_id long, t long, line string").repartition(8)
     table = os.path.join(scratch, "keyed")
-    merge_keyed(spark, table, updates, "line_id", "t", keep="earliest", n_buckets=16)
+    merge_keyed(spark, table, updates, "line_id", "t", keep="earliest")
     stored = {r.line_id: (r.t, r.line) for r in read_keyed(spark, table, updates.schema).collect()}
     assert len(stored) == 2000 and stored[1] == (0, "hot")
 

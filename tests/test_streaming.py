@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from marketlens.plans.listings.queries import CURRENT_COLUMNS
+from marketlens.operators.keyed_tables import read_keyed
 from marketlens.streaming import feeds
 from marketlens.streaming import queries as SQ
 from tests.frames import assert_same
@@ -85,9 +85,9 @@ def test_counts_and_catalog_survive_restarts(spark, odd_dir, scratch):
         _stage(parts[:upto], feed)
         feeds.running_item_counts(feeds.basket_stream(spark, feed, "*.parquet", 1), counts, c_ckpt).awaitTermination()
         feeds.catalog_first_seen(feeds.basket_stream(spark, feed, "*.parquet", 1), catalog, k_ckpt).awaitTermination()
-    assert_same(spark.read.parquet(counts).select("item", "n"), odd_dir, _sql("streaming_item_counts"))
+    assert_same(read_keyed(spark, counts, SQ.ITEM_COUNTS), odd_dir, _sql("streaming_item_counts"))
     assert_same(
-        spark.read.parquet(catalog).select("item", "first_received_at", "first_line_id"),
+        read_keyed(spark, catalog, SQ.FIRST_SEEN),
         odd_dir,
         _sql("streaming_catalog_first_seen"),
     )
@@ -101,7 +101,7 @@ def test_listing_upsert_out_of_order(spark, odd_dir, scratch):
     for upto in (1, 3):
         _stage(parts[:upto], feed)
         feeds.upsert_listings(feeds.listing_stream(spark, feed, "*.parquet", 1), table, ckpt).awaitTermination()
-    assert_same(spark.read.parquet(table).select(*CURRENT_COLUMNS), odd_dir, _sql("streaming_listing_upsert"))
+    assert_same(read_keyed(spark, table, SQ.CURRENT_LISTINGS), odd_dir, _sql("streaming_listing_upsert"))
 
 
 def test_hourly_watermark_drops_only_late_lines(spark, sf_mid, scratch):
