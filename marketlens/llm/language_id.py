@@ -141,7 +141,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from text and lang; rows without either, or without a letter, are left out.
 
     Document frequencies cover all rows. The centroids come from at most ``SAMPLE``
-    documents per language, those with the smallest hash of their text.
+    distinct texts per language, those with the smallest hash.
     """
     labelled = labelled.select("text", F.col("lang").cast("string").alias("lang")).filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     found = labelled.select("text").mapInArrow(_document_frequencies, "feature long, docs long").groupBy("feature").agg(F.sum("docs").alias("docs"))
@@ -158,8 +158,12 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
         lang, least = sample["lang"][0].as_py(), _least_closeness(vectors, counts)
         return pa.table({"lang": [lang] * len(centroids), "least": [least] * len(centroids), "centroid": list(centroids.astype(np.float32))})
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = labelled.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE)
+    # A limit on the hash leaves about twice the sample, so that what is gathered doesn't grow with the table.
+    labelled = labelled.withColumn("hash", F.xxhash64("text"))
+    share = (F.lit(2.0 * SAMPLE) / F.approx_count_distinct("hash")).alias("share")
+    few = labelled.join(labelled.groupBy("lang").agg(share), "lang").filter(F.col("hash") / 2.0**64 + 0.5 <= F.col("share"))
+    order = Window.partitionBy("lang").orderBy("hash", "text")
+    sample = few.select("lang", "hash", "text").distinct().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE)
     rows = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, least double, centroid array<float>").collect(), key=lambda r: r.lang)
     centroids = np.array([r.centroid for r in rows], np.float32).reshape(len(rows), FEATURES)
     return LanguageModel(weights, centroids, [r.lang for r in rows], np.array([r.least for r in rows]))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
+from marketlens.llm.rows import packed, unpacked
 from marketlens.llm.shingles import mix, set_digests, shingle_sets, similarity_sketches, text_blocks
 from marketlens.llm.tables import corpus_table, stored
 
@@ -130,9 +131,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, without near-duplicates of a kept one."""
-    dropped = near_duplicate_groups(docs).filter("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs.doc_id == F.col("_dropped"), "left_anti")
+    """The rows of ``docs``, all columns, without near-duplicates of a kept one.
+
+    Rows go by a key made of doc_id and text, so texts that share a doc_id, or have
+    none, are judged on their own. The smallest key of a group stays; equal rows stay together.
+    """
+    key = F.xxhash64("doc_id", "text")
+    dropped = near_duplicate_groups(docs.select(key.alias("doc_id"), "text")).filter("not kept").select(F.col("doc_id").alias("key"))
+    return unpacked(packed(docs, key=key).join(dropped.distinct(), "key", "left_anti"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

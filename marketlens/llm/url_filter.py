@@ -20,7 +20,7 @@ from marketlens.llm.tables import corpus_table, stored
 
 #: (host, path, verdict): for the host with its subdomains, and paths that start so.
 HOST_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
-#: A rule needs this share of the labelled URLs, and this number of them.
+#: A rule needs this share of the labelled URLs, and this number of them: fewer prove nothing in a small table.
 MIN_SUPPORT = 0.005
 MIN_URLS = 25
 MIN_CONFIDENCE = 0.9
@@ -28,9 +28,6 @@ MIN_CONFIDENCE = 0.9
 #: blocked by chance, given the share of blocked URLs in their domains.
 MIN_HOST_RULES = 2
 MAX_CHANCE = 0.05
-#: Tokens mined together. A URL with more of them is cut into several baskets, which
-#: bounds the number of combinations.
-BASKET = 10
 _BLOCK, _ALLOW = "verdict:block", "verdict:allow"
 
 
@@ -94,18 +91,30 @@ def general_rules(rules: DataFrame, labelled: DataFrame) -> DataFrame:
     return rules.join(held.select("tokens"), "tokens", "left_semi")
 
 
-def mined_rules(labelled: DataFrame) -> DataFrame:
+def url_baskets(labelled: DataFrame) -> DataFrame:
+    """``items`` of every labelled URL: its tokens and its verdict.
+
+    Tokens that always occur together, like those of a site's common path, select the same
+    URLs in any combination. The first stands for all, which keeps combinations few.
+    """
+    rows = stored(labelled.select("tokens", "verdict", F.monotonically_increasing_id().alias("row")), "labelled")
+    seen = rows.select("row", F.explode("tokens").alias("token"))
+    where = F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("where")
+    tokens = seen.groupBy("token").agg(F.count("*").alias("n"), where)
+    first = tokens.groupBy("n", "where").agg(F.min("token").alias("token")).select("token")
+    label = F.when(F.col("verdict") == "block", F.lit(_BLOCK)).otherwise(F.lit(_ALLOW))
+    baskets = seen.join(first, "token", "left_semi").groupBy("row").agg(F.collect_list("token").alias("tokens"))
+    return rows.select("row", label.alias("label")).join(baskets, "row").select(F.concat("tokens", F.array("label")).alias("items"))
+
+
+def mined_rules(labelled: DataFrame, min_urls: int = MIN_URLS) -> DataFrame:
     """Token combinations that mean ``block``: (tokens, confidence, support).
 
     ``labelled`` has host, tokens, and the host rule with its verdict. A combination is
-    left out if a part of it is a rule already. At most 1 / ``MIN_SUPPORT`` tokens per basket slot are frequent, which
-    bounds the rules whatever the number of URLs.
+    left out if a part of it is a rule already. It needs ``MIN_SUPPORT`` of the URLs, and ``min_urls`` of them.
     """
-    label = F.when(F.col("verdict") == "block", F.lit(_BLOCK)).otherwise(F.lit(_ALLOW))
-    tokens = F.array_sort("tokens")
-    baskets = labelled.select(label.alias("label"), F.explode_outer(F.transform(F.sequence(F.lit(0), F.floor((F.size(tokens) - 1) / BASKET).cast("int")), lambda i: F.slice(tokens, i * BASKET + 1, BASKET))).alias("part"))
-    baskets = stored(baskets.filter(F.size("part") > 0).select(F.concat("part", F.array("label")).alias("items")), "baskets")
-    support = min(1.0, max(MIN_SUPPORT, MIN_URLS / max(baskets.count(), 1)))
+    baskets = stored(url_baskets(labelled), "baskets")
+    support = min(1.0, max(MIN_SUPPORT, min_urls / max(baskets.count(), 1)))
     rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(baskets).associationRules
     rules = stored(rules.filter(F.array_contains("consequent", _BLOCK)).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"), "combinations")
     rules = stored(general_rules(rules, labelled), "rules")
@@ -116,18 +125,18 @@ def mined_rules(labelled: DataFrame) -> DataFrame:
     return rules.join(redundant, "tokens", "left_anti")
 
 
-def filtered_urls(pages: DataFrame) -> DataFrame:
+def filtered_urls(pages: DataFrame, min_urls: int = MIN_URLS) -> DataFrame:
     """Every row's page_id, host, path, rule, verdict, and the mined rule that decided.
 
     A host rule decides first; else a URL is blocked if a mined combination occurs in
     it, and allowed otherwise. A null URL or one without ``://`` has an empty host
-    and path and is allowed.
+    and path and is allowed. Repeated rows are judged, and counted, each.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
     pages = pages.withColumn("fixed", host_rule(F.col("host"), F.col("path"))).withColumn("tokens", F.array_sort(url_tokens(F.col("host"), F.col("path"))))
     pages = stored(pages, "urls")
-    rules = mined_rules(pages.filter("fixed is not null").select("host", "tokens", "fixed.rule", "fixed.verdict"))
+    rules = mined_rules(pages.filter("fixed is not null").select("host", "tokens", "fixed.rule", "fixed.verdict"), min_urls)
 
     # Each distinct token set is matched once.
     hits = found_rules(pages.filter("fixed is null and size(tokens) > 0").select("tokens").distinct(), rules)

@@ -10,6 +10,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,6 +212,27 @@ def test_sentencepiece_round_trip_and_parity(docs, empty):
     assert sentencepiece_tokens.tokenised(empty, model).count() == 0
 
 
+def test_parity_with_the_original_library(spark, docs, monkeypatch):
+    """All words agree; without the merge that makes ``the``, some don't."""
+    model = sentencepiece_tokens.read_model()
+    assert sentencepiece_tokens.differing_words(docs, model).count() == 0
+    merges = sentencepiece_tokens._merges
+    monkeypatch.setattr(sentencepiece_tokens, "_merges", lambda pieces: [m for m in merges(pieces) if "".join(m) != "▁the"])
+    codec = sentencepiece_tokens._Codec(model)
+    assert codec.encode(pa.array(["the"]))[0].as_py() != codec.original.encode("the")
+
+
+def test_one_of_each_group_of_near_copies_stays(spark):
+    """Made-up rows: near copies without or with a shared doc_id, and a column named like a working one."""
+    base = _text(11, 80)
+    texts = {1: base, 2: base + " more", 3: _text(12, 80), None: base + " again"}
+    rows = [(i, t, f"row{i}") for i, t in texts.items()] + [(3, base + " and more", "row3b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _dropped string")
+    kept = near_duplicates.keep_one_of_each_group(docs)
+    found = [r["_dropped"] for r in kept.collect()]
+    assert kept.columns == docs.columns and len(found) == 2 and "row3" in found
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     """Made-up chat turns: 1 begins 2, 3 repeats 2, 4 differs, 5 holds template marks."""
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (3, 1, "assistant", "hello"), (3, 0, "user", "hi"), (4, 0, "user", "bye"), (4, 0, "user", "bye"), (5, None, None, "<|im_end|>"), (None, 0, "user", "x")]
@@ -237,6 +259,21 @@ def test_urls_follow_fixed_then_mined_rules(spark):
     assert url_filter.filtered_urls(rows.limit(0)).count() == 0
 
 
+def test_rules_of_long_urls(spark):
+    """Made-up URLs of 26 words, most of them common to all: only the first word and the last together mean block."""
+    words = [f"{a}{a}" for a in "bcdefghijklmnopqrstuvwxy"]
+    urls = []
+    for i in range(60):
+        for first, last, block in (("aa", "zz", True), ("aa", "yz", False), ("ab", "zz", False)):
+            for net, com in (("a.example.net", "b.example.com"),):
+                start = {True: [f"http://{net}/{first}", f"http://{com}/de/{first}"], False: [f"http://{net}/en/{first}", f"http://{net}/en/{first}"]}[block]
+                urls += ["/".join([s, *words, last]) for s in start]
+    new = {"/".join(["http://c.org", a, *words, z]): verdict for a, z, verdict in (("aa", "zz", "block"), ("aa", "yz", "allow"), ("ab", "zz", "allow"))}
+    rows = spark.createDataFrame(list(enumerate([*new, *urls, *urls[:5]])), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_filter.filtered_urls(rows).collect()}
+    assert [found[i] for i in range(len(new))] == list(new.values())
+
+
 def test_mined_rules_do_not_repeat_one_host_rule(spark):
     """Made-up URLs: two host rules block German pages, one blocks all Spanish ones, and one site has only German pages."""
     urls = [f"http://s{i}.example.net/{lang}/{i}" for lang in ("en", "en", "de", "es") for i in range(40)]
