@@ -87,11 +87,11 @@ def size_distribution(lines: DataFrame, line: str = "line") -> DataFrame:
 def item_support(lines: DataFrame, line: str = "line") -> DataFrame:
     """Per item: n_baskets (lines containing it), n_occurrences and share
     (n_baskets over all lines). One aggregation: an occurrence counts towards
-    n_baskets only at the item's first position in its line."""
+    n_baskets only at the item's first position in its sorted line."""
     total = lines.select(F.count(F.lit(1))).scalar()
-    with_items = lines.select(basket_items(line).alias("_items"))
+    with_items = lines.select(F.array_sort(basket_items(line)).alias("_items"))
     occ = with_items.select("_items", F.posexplode("_items").alias("_pos", "item"))
-    first = (F.array_position(F.col("_items"), F.col("item")) == F.col("_pos") + 1).cast("long")
+    first = (~F.get("_items", F.col("_pos") - 1).eqNullSafe(F.col("item"))).cast("long")
     return (
         occ.groupBy("item")
         .agg(F.sum(first).alias("n_baskets"), F.count(F.lit(1)).alias("n_occurrences"))
