@@ -8,7 +8,7 @@ left is rendered with a chat template.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import corpus_table, stored
@@ -16,10 +16,17 @@ from marketlens.llm.tables import corpus_table, stored
 START, END = "<|im_start|>", "<|im_end|>"
 
 
-def prefix_hashes(turns: Column) -> Column:
-    """For turn digests in order: the hash of the first turn, of the first two, and so on."""
-    start = F.array().cast("array<string>")
-    return F.aggregate(turns, start, lambda done, t: F.concat(done, F.array(F.md5(F.concat(F.coalesce(F.get(done, F.size(done) - 1), F.lit("")), t).cast("binary")))))
+def turn_prefixes(logs: DataFrame) -> DataFrame:
+    """(conv_id, prefix, whole) for the first turn of each conversation, the first two, and so on.
+
+    ``logs`` has conv_id and the digests of its turns in order. A prefix is its length and
+    two running sums of hashes of turn and place, so that each turn costs the same
+    however many went before.
+    """
+    steps = logs.select("conv_id", F.size("digests").alias("n"), F.posexplode("digests").alias("i", "digest"))
+    so_far = Window.partitionBy("conv_id").orderBy("i")
+    sums = [F.sum(F.xxhash64(F.lit(seed), "i", "digest").cast("decimal(38,0)")).over(so_far).alias(name) for seed, name in ((1, "a"), (2, "b"))]
+    return steps.select("conv_id", F.struct("i", *sums).alias("prefix"), (F.col("i") == F.col("n") - 1).alias("whole"))
 
 
 def rendered(role: Column, text: Column) -> Column:
@@ -41,12 +48,11 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     turns = turns.filter("conv_id is not null").select("conv_id", F.col("turn").cast("long").alias("turn"), role.alias("role"), text.alias("text"))
     digest = F.md5(F.concat("role", F.lit("\0"), "text").cast("binary"))
     order = F.array_sort(F.collect_set(F.struct(F.coalesce("turn", F.lit(-(1 << 63))).alias("turn"), "role", digest.alias("digest"))))
-    logs = turns.groupBy("conv_id").agg(order.alias("turns"))
-    logs = logs.select("conv_id", prefix_hashes(F.col("turns.digest")).alias("prefixes"))
-    logs = stored(logs.withColumn("whole", F.element_at("prefixes", -1)), "prefixes")
+    logs = turns.groupBy("conv_id").agg(order.alias("turns")).select("conv_id", F.col("turns.digest").alias("digests"))
+    prefixes = stored(turn_prefixes(logs), "prefixes")
 
-    begun = logs.select(F.explode(F.expr("slice(prefixes, 1, size(prefixes) - 1)")).alias("whole")).distinct()
-    kept = logs.groupBy("whole").agg(F.min("conv_id").alias("conv_id")).join(begun, "whole", "left_anti").select("conv_id")
+    begun = prefixes.filter("not whole").select("prefix").distinct()
+    kept = prefixes.filter("whole").groupBy("prefix").agg(F.min("conv_id").alias("conv_id")).join(begun, "prefix", "left_anti").select("conv_id")
 
     line = F.struct(F.coalesce("turn", F.lit(-(1 << 63))).alias("turn"), "role", digest.alias("digest"), rendered(F.col("role"), F.col("text")).alias("line"))
     lines = turns.join(kept, "conv_id", "left_semi").groupBy("conv_id").agg(F.array_sort(F.collect_set(line)).alias("lines"))

@@ -161,7 +161,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     # A limit on the hash leaves about twice the sample, so that what is gathered doesn't grow with the table.
     labelled = labelled.withColumn("hash", F.xxhash64("text"))
     share = (F.lit(2.0 * SAMPLE) / F.approx_count_distinct("hash")).alias("share")
-    few = labelled.join(labelled.groupBy("lang").agg(share), "lang").filter(F.col("hash") / 2.0**64 + 0.5 <= F.col("share"))
+    shares = F.broadcast(labelled.groupBy("lang").agg(share))  # a row per language, as few as the centroids
+    few = labelled.join(shares, "lang").filter(F.col("hash") / 2.0**64 + 0.5 <= F.col("share"))
     order = Window.partitionBy("lang").orderBy("hash", "text")
     sample = few.select("lang", "hash", "text").distinct().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE)
     rows = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, least double, centroid array<float>").collect(), key=lambda r: r.lang)

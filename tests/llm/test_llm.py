@@ -242,6 +242,17 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert found[5].prompt.count("<|im_end|>") == 1
 
 
+def test_maximal_conversations_match_brute_force(spark):
+    """Made-up chats of few different turns, so that many begin others, and a long one logged twice."""
+    random = np.random.default_rng(6)
+    chats = {i: [str(t) for t in random.integers(0, 2, random.integers(1, 7))] for i in range(120)}
+    chats |= {500: ["again"] * 3000, 501: ["again"] * 2999}
+    rows = [(i, k, "user", t) for i, chat in chats.items() for k, t in enumerate(chat)]
+    want = {i for i, c in chats.items() if not any(d[: len(c)] == c and (len(d) > len(c) or j < i) for j, d in chats.items())}
+    found = chat.maximal_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.conv_id: r.n_turns for r in found} == {i: len(chats[i]) for i in want}
+
+
 def test_urls_follow_fixed_then_mined_rules(spark):
     cases = {
         "http://a.example.net/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"),
@@ -265,9 +276,8 @@ def test_rules_of_long_urls(spark):
     urls = []
     for i in range(60):
         for first, last, block in (("aa", "zz", True), ("aa", "yz", False), ("ab", "zz", False)):
-            for net, com in (("a.example.net", "b.example.com"),):
-                start = {True: [f"http://{net}/{first}", f"http://{com}/de/{first}"], False: [f"http://{net}/en/{first}", f"http://{net}/en/{first}"]}[block]
-                urls += ["/".join([s, *words, last]) for s in start]
+            starts = ["http://a.example.net", "http://b.example.com/de"] if block else ["http://a.example.net/en"] * 2
+            urls += ["/".join([start, first, *words, last]) for start in starts]
     new = {"/".join(["http://c.org", a, *words, z]): verdict for a, z, verdict in (("aa", "zz", "block"), ("aa", "yz", "allow"), ("ab", "zz", "allow"))}
     rows = spark.createDataFrame(list(enumerate([*new, *urls, *urls[:5]])), "page_id long, url string")
     found = {r.page_id: r.verdict for r in url_filter.filtered_urls(rows).collect()}
