@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
+from marketlens.llm.ngram_join import SET_COST, settled_groups, signatures
 from marketlens.llm.rows import packed, unpacked
-from marketlens.llm.shingles import mix, set_digests, shingle_sets, similarity_sketches, text_blocks
+from marketlens.llm.shingles import SHINGLE_WORDS, mix, set_digests, shingle_sets, similarity_sketches, text_blocks
 from marketlens.llm.tables import corpus_table, stored
 
 BANDS, ROWS = 32, 4
 MIN_PERCENT = 75
-#: Shingles compared in one task; larger buckets are compared block by block.
+#: Shingles compared in one task; a larger bucket is cut into blocks, and what they leave open is settled by signatures.
 BLOCK_SHINGLES = 1_000_000
 
 
@@ -47,6 +48,14 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, data, offsets in text_blocks(batch.column(1)):
+            sets, sizes = shingle_sets(data, offsets)
+            columns = [pa.array(sizes), pa.array(set_digests(sets, sizes), pa.binary()), pa.array(signatures(sets, sizes), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sizes)), *columns], ["rep", "n_shingles", "set_id", "bits"])
+
+
 def _linked(sets: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
     """Pairs (member, first member) of each component of similar sets.
 
@@ -73,7 +82,7 @@ def _linked(sets: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _bucket_links(bucket: pa.Table) -> pa.Table:
-    """Links inside one bucket (or two blocks of a large one), from whole texts."""
+    """Links inside one bucket (or one block of a large one), from whole texts."""
     bucket = bucket.combine_chunks()
     sets, sizes, kept, row = [], [], [], 0
     for row, data, offsets in text_blocks(bucket["text"].combine_chunks()):
@@ -89,6 +98,33 @@ def _bucket_links(bucket: pa.Table) -> pa.Table:
     return pa.table({"a": docs[left], "b": docs[right]})
 
 
+def _groups(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """(node, component) for the sets that are linked to others; ``members`` has their buckets."""
+    # Near copies share many bands; buckets with the same members count once.
+    content = F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("content")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.min("rep").alias("hub"), content)
+    buckets = buckets.filter("n > 1").groupBy("n", "size", "hub", "content").agg(F.min("bucket").alias("bucket"))
+    blocks = F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    buckets = stored(buckets.select("bucket", "hub", blocks, (F.col("size") + F.col("n") * SET_COST).alias("size")), "shared-buckets")
+
+    # Each set is compared within one block of its bucket; the bucket's first set is in every block and ties them together.
+    block = F.expr("explode(if(rep = hub, sequence(0, blocks - 1), array(cast(pmod(xxhash64(set_id), blocks) as int))))")
+    placed = members.drop("n_shingles").join(buckets, "bucket").select("bucket", block.alias("block"), "rep", "set_id")
+    texts = placed.join(docs, placed.rep == docs.doc_id).drop("doc_id")
+    links = texts.groupBy("bucket", "block").applyInArrow(_bucket_links, "a long, b long")
+    large = buckets.filter("blocks > 1")
+    if large.isEmpty():
+        return connected_components(links)
+
+    # Loosely similar sets of a large bucket may have links across blocks: their signatures tell which texts to compare.
+    tiles = stored(members.join(large, "bucket").select("rep", "set_id", F.col("bucket").alias("tile"), "size"), "large-buckets")
+    own = tiles.select("rep", "set_id").distinct()
+    signed = docs.join(own.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_signed, "rep long, n_shingles long, set_id binary, bits binary")
+    classes = stored(signed.join(own, ["rep", "set_id"], "left_semi").dropDuplicates(["rep", "set_id"]), "signatures")
+    judged = stored(links.withColumn("similar", F.lit(True)), "near-links")
+    return settled_groups(tiles.drop("set_id"), judged, docs, classes, SHINGLE_WORDS, MIN_PERCENT)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``.
 
@@ -108,22 +144,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     )
     members = stored(classes.select("rep", "set_id", "n_shingles", F.explode("bands").alias("bucket")), "buckets")
-
-    # Near copies share many bands; buckets with the same members count once.
-    member = F.xxhash64("set_id").cast("decimal(38,0)")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.sum(member).alias("content"))
-    buckets = buckets.filter("n > 1").groupBy("n", "size", "content").agg(F.min("bucket").alias("bucket"))
-    blocks = buckets.select("bucket", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-
-    # A bucket of several blocks is compared pair of blocks by pair of blocks.
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.expr("filter(sequence(0, blocks - 1), i -> blocks = 1 or i <> own)"))
-    placed = members.drop("n_shingles").join(blocks, "bucket").withColumn("own", own).withColumn("other", other)
-    placed = placed.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "rep", "set_id")
-    texts = placed.join(docs, placed.rep == docs.doc_id).drop("doc_id")
-    links = texts.groupBy("bucket", "low", "high").applyInArrow(_bucket_links, "a long, b long")
-
-    named = classes.select("set_id", "rep").join(connected_components(links), F.col("rep") == F.col("node"), "left")
+    named = classes.select("set_id", "rep").join(_groups(docs, members), F.col("rep") == F.col("node"), "left")
     named = named.select("set_id", F.coalesce("component", "rep").alias("component_id"))
     found = sketches.select("doc_id", "n_shingles", F.expr("if(n_shingles > 0, set_id, null)").alias("set_id")).join(named, "set_id", "left")
     component = F.coalesce("component_id", "doc_id")

@@ -207,9 +207,18 @@ def _groups(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> Da
     # Every set is compared with the first one of its tiles. That connects most groups, however large.
     pairs = members.filter("rep <> hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()
     judged = stored(_judged(_possible(pairs, classes, percent), classes, docs, width, percent), "links")
+    return settled_groups(members, judged, docs, classes, width, percent)
+
+
+def settled_groups(members: DataFrame, judged: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, component) once every link within a tile is known or inside a component.
+
+    ``members`` has tile, rep and the tile's size; ``judged`` has the pairs (a, b) tested
+    so far and whether they are similar; ``classes`` has rep, set_id, n_shingles and bits.
+    """
     most, untested = 1, None
     while True:
-        # Then sets are compared across the groups found so far, until no untested link is possible.
+        # Sets are compared across the groups found so far, until no untested link is possible.
         groups = connected_components(judged.filter("similar").select("a", "b"))
         grouped = members.join(groups, F.col("rep") == F.col("node"), "left").withColumn("group", F.coalesce("component", "rep"))
         mixed = grouped.groupBy("tile").agg(F.min("group").alias("least"), F.max("group").alias("greatest")).filter("least <> greatest")

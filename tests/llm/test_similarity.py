@@ -11,7 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
-from marketlens.llm import ngram_join, resampling, spelling
+from marketlens.llm import near_duplicates, ngram_join, resampling, spelling
 from marketlens.llm.checksums import joined_crcs, span_crcs
 
 SCHEMA = "doc_id long, text string, component_id string, rank string"
@@ -67,6 +67,21 @@ def test_similar_groups_match_brute_force(spark, monkeypatch, block):
         assert (r.n_shingles, r.component_id) == (len(_grams(texts[r.doc_id], 4)), want[r.doc_id])
 
 
+@pytest.mark.parametrize("block", [4_000_000, 3_000])
+def test_large_loose_groups_match_brute_force(spark, monkeypatch, block):
+    """Texts around one passage, most of them too unlike for a link, in buckets much larger than a block."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    shared = _words(1, 120)
+    texts = [" ".join(shared + _words(seed, 20 + seed)) for seed in range(2, 50)]
+    texts += [_edited(texts[seed % 9].split(), 100 + seed, 1 + seed % 6) for seed in range(40)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(7, texts[7]), (None, texts[3])]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = _components(rows[: len(texts)], 5, 75)
+    assert len(set(want.values())) > 5
+    assert len(found) == len(rows) and {r.doc_id: r.component_id for r in found} == want | {None: want[3]}
+
+
 def test_similar_groups_without_rows(spark):
     assert ngram_join.similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
