@@ -101,23 +101,23 @@ def _bucket_links(bucket: pa.Table) -> pa.Table:
 def _groups(docs: DataFrame, members: DataFrame) -> DataFrame:
     """(node, component) for the sets that are linked to others; ``members`` has their buckets."""
     # Near copies share many bands; buckets with the same members count once.
-    content = F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("content")
+    content = F.bit_xor(F.xxhash64("set_id")).alias("content")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.min("rep").alias("hub"), content)
     buckets = buckets.filter("n > 1").groupBy("n", "size", "hub", "content").agg(F.min("bucket").alias("bucket"))
-    blocks = F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks")
-    buckets = stored(buckets.select("bucket", "hub", blocks, (F.col("size") + F.col("n") * SET_COST).alias("size")), "shared-buckets")
+    buckets = buckets.select("bucket", "n", "size", "hub", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
 
     # Each set is compared within one block of its bucket; the bucket's first set is in every block and ties them together.
     block = F.expr("explode(if(rep = hub, sequence(0, blocks - 1), array(cast(pmod(xxhash64(set_id), blocks) as int))))")
-    placed = members.drop("n_shingles").join(buckets, "bucket").select("bucket", block.alias("block"), "rep", "set_id")
-    texts = placed.join(docs, placed.rep == docs.doc_id).drop("doc_id")
+    cost = (F.col("size") + F.col("n") * SET_COST).alias("size")
+    placed = stored(members.drop("n_shingles").join(buckets, "bucket").select("bucket", "blocks", cost, block.alias("block"), "rep", "set_id"), "placed-sets")
+    texts = placed.select("bucket", "block", "rep", "set_id").join(docs, F.col("rep") == F.col("doc_id")).drop("doc_id")
     links = texts.groupBy("bucket", "block").applyInArrow(_bucket_links, "a long, b long")
-    large = buckets.filter("blocks > 1")
+    large = placed.filter("blocks > 1")
     if large.isEmpty():
         return connected_components(links)
 
     # Loosely similar sets of a large bucket may have links across blocks: their signatures tell which texts to compare.
-    tiles = stored(members.join(large, "bucket").select("rep", "set_id", F.col("bucket").alias("tile"), "size"), "large-buckets")
+    tiles = large.select("rep", "set_id", F.col("bucket").alias("tile"), "size").distinct()
     own = tiles.select("rep", "set_id").distinct()
     signed = docs.join(own.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_signed, "rep long, n_shingles long, set_id binary, bits binary")
     classes = stored(signed.join(own, ["rep", "set_id"], "left_semi").dropDuplicates(["rep", "set_id"]), "signatures")
