@@ -6,6 +6,9 @@ reversed words, and all nodes are numbered. A word is filed under the pairs (pre
 node, suffix node) that it consists of, and under those that leave out one character.
 Near words share such a pair, so neighbours are found by equal pairs of integers and
 no two words are compared.
+
+Tables that grow with the words meet in merge joins: numbers compress so well that Spark
+would take them for small and gather them in the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ def _numbered(pairs: DataFrame, part: str) -> DataFrame:
     """
     pairs = pairs.withColumns({"a": F.xxhash64(part), "b": F.xxhash64(F.lit(part), part)}).drop(part)
     nodes = stored(pairs.select("a", "b").distinct().withColumn(part, F.monotonically_increasing_id()), "trie-nodes")
-    return pairs.join(nodes, ["a", "b"]).drop("a", "b")
+    return pairs.join(nodes.hint("merge"), ["a", "b"]).drop("a", "b")
 
 
 def _filed(words: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def _roots(forms: DataFrame, most: int, times: int) -> DataFrame:
     for _ in range(math.ceil(math.log2(1 + math.log(max(most, 1), times)))):
         roots = stored(roots, "roots")
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = roots.join(further, "root").select("word", F.col("next").alias("root"))
+        roots = roots.join(further.hint("merge"), "root").select("word", F.col("next").alias("root"))
     return roots
 
 
@@ -106,9 +109,9 @@ def spelling_forms(words: DataFrame, times: int = TIMES) -> DataFrame:
         raise ValueError("times must be 2 or more, so that forms can't lead back")
     words = stored(rank_keys(words.select("word", "n"), [SortKey("n", ascending=False), SortKey("word")], name="place"), "words")
     best = words.select(F.col("place").alias("best"), F.col("word").alias("form"), F.col("n").alias("form_n"))
-    found = words.join(near_words(words), "place", "left").join(best, "best", "left")
+    found = words.join(near_words(words).hint("merge"), "place", "left").join(best.hint("merge"), "best", "left")
     meant = F.col("form_n") >= times * F.col("n")
     forms = found.select("word", F.when(meant, F.col("form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(meant, F.col("form_n")).alias("form_n"))
     forms = stored(forms, "forms")
     most = forms.agg(F.max("n")).first()[0] or 1
-    return forms.join(_roots(forms, most, times), "word").select("word", "form", "root", "n", "n_near", "form_n")
+    return forms.join(_roots(forms, most, times).hint("merge"), "word").select("word", "form", "root", "n", "n_near", "form_n")

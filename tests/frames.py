@@ -50,6 +50,11 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def executed_plan(df) -> str:
+    """The physical plan as Spark made it before running it."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same(spark_df, source_dir: str, sql: str, digits: int = 6):
     names, expected = duckdb_rows(source_dir, sql)
     assert list(spark_df.columns) == names, (spark_df.columns, names)

@@ -13,6 +13,7 @@ import pytest
 
 from marketlens.llm import near_duplicates, ngram_join, resampling, spelling
 from marketlens.llm.checksums import joined_crcs, span_crcs
+from tests.frames import executed_plan
 
 SCHEMA = "doc_id long, text string, component_id string, rank string"
 LETTERS = list("abcdefghijklmnopqrstuvwxyz")
@@ -128,6 +129,14 @@ def test_spelling_forms_match_brute_force(spark):
         assert (r.n, r.n_near, r.form, r.root, r.form_n) == (counts[r.word], len(others[r.word]), form[r.word], root(r.word), counts.get(form[r.word]))
 
 
+def test_near_words_are_never_gathered_in_the_driver(spark):
+    """However small Spark takes a table for, it is not broadcast."""
+    words = spark.createDataFrame([("letter", 1), ("setter", 2), ("better", 3)], "word string, place long")
+    found = spelling.near_words(words)
+    assert "Broadcast" not in executed_plan(found)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 2), (2, 2, 1), (3, 2, 1)]
+
+
 def test_words_are_runs_of_letters(spark):
     rows = [(1, "ÀB-Lettere LETTERE lettères×x short"), (2, None), (3, ""), (4, "letter1letter " * 5)]
     words = spelling.letter_runs(spark.createDataFrame(rows, "doc_id long, text string"))
