@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.nearest import nearest_per_place
 from marketlens.plans.listings import comparisons, history
 from marketlens.sources.tables import listings
-from tests.frames import assert_same, normalise, spark_rows
+from tests.frames import assert_same, executed_plan, normalise, spark_rows
 
 
 def _sql(name: str) -> str:
@@ -46,6 +46,11 @@ def test_nearest_places_across_sparse_and_crowded_areas(spark):
         assert found[row[:3]] == [i for _, i in want]
 
 
+def test_nearest_places_are_never_gathered_in_the_driver(spark, sf_small):
+    """However small Spark takes a table for, it is not broadcast."""
+    assert "Broadcast" not in executed_plan(comparisons.nearest_comparable_prices(spark, sf_small))
+
+
 def test_history_is_the_same_in_one_run_or_many(spark, odd_dir, scratch):
     rows = listings(spark, odd_dir)
     half = F.pmod(F.xxhash64("listing_id", "scraped_at"), F.lit(2)) == 0
