@@ -3,8 +3,8 @@
 The model file is parsed, and its normaliser, white-space marker, pieces, scores and
 byte fallback are rebuilt as a tokenizer that encodes whole batches on several
 threads. No piece of the usual models reaches into the next word, so a text is
-encoded word by word, and each distinct word once. ``differing_words`` compares the
-result with the original library.
+encoded word by word, and each distinct word once. The original library encodes it
+too, and every text tells in how many words the two differ; ``differing_words`` lists them.
 """
 
 from __future__ import annotations
@@ -87,6 +87,7 @@ class _Codec:
         proto = model_pb2.ModelProto.FromString(model)
         self.plain = not proto.normalizer_spec.precompiled_charsmap and not proto.normalizer_spec.remove_extra_whitespaces
         self.prefix = proto.normalizer_spec.add_dummy_prefix
+        self.compares_words = self.by_word and self.plain and self.prefix  # else a word by itself may differ from one in a text
         pieces = [bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
         self.piece_ends = np.cumsum([len(p) for p in pieces])
         self.piece_sizes = np.array([len(p) for p in pieces])
@@ -95,7 +96,7 @@ class _Codec:
 
     def forget(self) -> None:
         self.numbers: dict[int, int] = {}
-        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.ids, self.ends, self.differs = np.empty(0, np.int32), np.zeros(1, np.int64), np.empty(0, bool)
 
     def normalised(self, texts: pa.Array) -> pa.Array:
         """Texts as the model's normaliser leaves them, with spaces for its marks."""
@@ -106,16 +107,19 @@ class _Codec:
         return pc.replace_substring(texts, MARK, " ")
 
     def learn(self, hashes: list[int], words: list[str]) -> None:
-        """Encode new words."""
+        """Encode new words with both libraries. The rebuilt tokenizer's ids count; differences are remembered."""
         ours = [e.ids for e in self.words.encode_batch_fast([w.replace(" ", MARK) for w in words], add_special_tokens=False)]
+        theirs = self.original.encode([w[1:] for w in words]) if self.compares_words else ours
+        # The original library puts the first space itself, but not before nothing.
+        self.differs = np.append(self.differs, np.array([bool(b) and a != b for a, b in zip(ours, theirs)], bool))
         self.numbers.update(zip(hashes, range(len(self.numbers), len(self.numbers) + len(words))))
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in ours for i in x), np.int32)])
         self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in ours], dtype=np.int64))
 
-    def encode_block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids text after text, and their number per text. A word has the spaces before it."""
+    def encode_block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids text after text, and per text their number and that of differing words. A word has the spaces before it."""
         if not len(data):
-            return np.empty(0, np.int32), np.zeros(len(offsets) - 1, np.int64)
+            return np.empty(0, np.int32), *np.zeros((2, len(offsets) - 1), np.int64)
         if len(self.numbers) > WORD_TABLE:
             self.forget()
         space = data == 32
@@ -134,15 +138,31 @@ class _Codec:
         sizes = self.ends[numbers + 1] - self.ends[numbers]
         stops = np.append(0, np.cumsum(sizes))
         flat = self.ids[np.arange(stops[-1]) + np.repeat(self.ends[numbers] - stops[:-1], sizes)]
-        return flat, np.diff(stops[np.searchsorted(starts, offsets)])
+        first_word = np.searchsorted(starts, offsets)
+        return flat, np.diff(stops[first_word]), np.diff(np.append(0, np.cumsum(self.differs[numbers]))[first_word])
+
+    def encode_by_word(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        blocks = [self.encode_block(data, offsets) for _, data, offsets in text_blocks(self.normalised(texts), BLOCK)]
+        kinds = (np.int32, np.int64, np.int64)
+        flat, counts, differing = (np.concatenate([np.empty(0, kind), *part]) for kind, part in zip(kinds, zip(*blocks) if blocks else ((), (), ())))
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), flat), pa.array(differing, pa.int64())
+
+    def compared(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The token ids of each text, and in how many words the original library differs.
+
+        Where words can't be compared by themselves, a differing text counts as one.
+        """
+        texts = texts.fill_null("")
+        if self.compares_words:
+            return self.encode_by_word(texts)
+        ids = self.encode(texts)
+        return ids, pa.array([int(a != b) for a, b in zip(ids.to_pylist(), self.original.encode(texts.to_pylist()))], pa.int64())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        if not self.by_word:
-            return pa.array([e.ids for e in self.rebuilt.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)], pa.list_(pa.int32()))
-        blocks = [self.encode_block(data, offsets) for _, data, offsets in text_blocks(self.normalised(texts), BLOCK)]
-        flat, counts = (np.concatenate([np.empty(0, kind), *part]) for kind, part in zip((np.int32, np.int64), zip(*blocks) if blocks else ((), ())))
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), flat)
+        if self.by_word:
+            return self.encode_by_word(texts)[0]
+        return pa.array([e.ids for e in self.rebuilt.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)], pa.list_(pa.int32()))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         ends = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
@@ -210,7 +230,9 @@ def differing_words(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 def tokenised(docs: DataFrame, model: bytes) -> DataFrame:
-    """doc_id, token_ids, n_tokens and the text decoded again, for every row; a null text counts as empty.
+    """doc_id, token_ids, n_tokens, the text decoded again and n_differing, for every row; a null text counts as empty.
+
+    n_differing is the number of words that the original library encodes otherwise.
 
     Both steps share a Python worker, and so its tables. Results leave it a few rows
     at a time, which keeps its memory small whatever the size of Spark's batches.
@@ -220,13 +242,13 @@ def tokenised(docs: DataFrame, model: bytes) -> DataFrame:
         codec = _codec(model)
         for texts in batches:
             for row in range(0, max(len(texts), 1), ROWS):
-                ids = codec.encode(texts.slice(row, ROWS))
-                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+                ids, differing = codec.compared(texts.slice(row, ROWS))
+                yield pa.StructArray.from_arrays([ids, codec.decode(ids), differing], ["token_ids", "decoded", "n_differing"])
             pa.default_memory_pool().release_unused()
 
-    found = F.arrow_udf(both, "token_ids array<int>, decoded string")(F.col("text"))
+    found = F.arrow_udf(both, "token_ids array<int>, decoded string, n_differing long")(F.col("text"))
     found = docs.select("doc_id", found.alias("found"))
-    return found.select("doc_id", "found.token_ids", F.size("found.token_ids").alias("n_tokens"), "found.decoded")
+    return found.select("doc_id", "found.token_ids", F.size("found.token_ids").alias("n_tokens"), "found.decoded", "found.n_differing")
 
 
 def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:

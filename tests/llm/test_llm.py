@@ -208,7 +208,7 @@ def test_sentencepiece_round_trip_and_parity(docs, empty):
     model = sentencepiece_tokens.read_model()
     original = sentencepiece_tokens._codec(model).original
     for r in docs.join(sentencepiece_tokens.tokenised(docs, model), "doc_id").collect():
-        assert r.decoded == (r.text or "") and r.token_ids == original.encode(r.text or "")
+        assert r.decoded == (r.text or "") and r.token_ids == original.encode(r.text or "") and r.n_differing == 0
     assert sentencepiece_tokens.tokenised(empty, model).count() == 0
 
 
@@ -220,6 +220,9 @@ def test_parity_with_the_original_library(spark, docs, monkeypatch):
     monkeypatch.setattr(sentencepiece_tokens, "_merges", lambda pieces: [m for m in merges(pieces) if "".join(m) != "▁the"])
     codec = sentencepiece_tokens._Codec(model)
     assert codec.encode(pa.array(["the"]))[0].as_py() != codec.original.encode("the")
+    assert codec.compared(pa.array(["the cat and the dog ", "a cat", None, " ", "the"]))[1].to_pylist() == [2, 0, 0, 0, 1]
+    codec.compares_words = False
+    assert codec.compared(pa.array(["the cat and the dog ", "a cat", None, " ", "the"]))[1].to_pylist() == [1, 0, 0, 0, 1]
 
 
 def test_one_of_each_group_of_near_copies_stays(spark):
