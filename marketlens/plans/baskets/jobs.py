@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +17,7 @@ from pyspark.sql import types as T
 from marketlens.functions.items import basket_items, pair_text
 from marketlens.operators import baskets as B
 from marketlens.operators.baskets import earliest_per_key
+from marketlens.operators.item_sets import association_rules, frequent_item_sets
 from marketlens.operators.keyed_tables import RUN, claim_new_keys, last_run, merge_keyed, read_claims, read_keyed, run_ids
 from marketlens.operators.ranking import SortKey, rank_keys, top_k
 from marketlens.plans.baskets.queries import FEED_COLUMNS
@@ -102,18 +102,9 @@ def basket_association_rules(
     try:
         total = baskets.count()
         least = -(-per_mille * total // 1000)
-        # Half a basket less, so that rounding can't exclude a set at the limit.
-        support = max(least - 0.5, 0.0) / max(total, 1)
-        model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-        model.freqItemsets.write.mode("overwrite").parquet(join_path(out_dir, "item_sets"))
-        rules = model.associationRules.select(
-            F.array_join(F.array_sort("antecedent"), ",").alias("antecedent"),
-            F.col("consequent")[0].alias("consequent"),
-            F.round(F.col("support") * F.lit(total)).cast("long").alias("n_baskets"),
-            "support",
-            "confidence",
-            "lift",
-        )
+        frequent_item_sets(baskets, least).write.mode("overwrite").parquet(join_path(out_dir, "item_sets"))
+        item_sets = spark.read.schema("items array<string>, freq long").parquet(join_path(out_dir, "item_sets"))
+        rules = association_rules(item_sets, total, min_confidence).withColumn("antecedent", F.array_join("antecedent", ","))
         rules.write.mode("overwrite").parquet(join_path(out_dir, "rules"))
     finally:
         baskets.unpersist()
