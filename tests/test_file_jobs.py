@@ -15,6 +15,7 @@ from marketlens.plans.baskets import jobs as basket_jobs
 from marketlens.plans.listings import jobs as listing_jobs
 from marketlens.plans.measurements import jobs as measurement_jobs
 from marketlens.plans.measurements.queries import parse_measurements
+from marketlens.sources import files
 
 
 def _text(folder: str) -> list[str]:
@@ -113,3 +114,22 @@ def test_penalty_search_scores_every_train_row_once(spark, sf_small, monkeypatch
     assert len(found) == 4 and {r.n_scored for r in found} == {train}
     best = max(found, key=lambda r: (r.n_correct, r.penalty, r.l1_share))
     assert [r for r in found if r.best] == [best] and best.accuracy >= 0.8
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    """300 files in a folder each, as a table written by file name has them."""
+    for i in range(300):
+        os.makedirs(os.path.join(scratch, f"file_name={i}"))
+        with open(os.path.join(scratch, f"file_name={i}", "part.txt"), "w") as file:
+            file.write(f"line {i}\n")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, context = spark.conf.get(setting), spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    try:
+        lines = files.read_file_lines(spark, scratch)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= files.LISTING_TASKS_PER_CORE * context.defaultParallelism for s in stages)
+    assert spark.conf.get(setting) == before and lines.count() == 300
