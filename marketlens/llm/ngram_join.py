@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.shingles import mix, set_digests, shingle_sets, text_blocks
-from marketlens.llm.tables import corpus_table, stored
+from marketlens.llm.tables import corpus_table, split_by_keys, stored
 
 WORDS = 4
 MIN_PERCENT = 85
@@ -149,7 +149,10 @@ def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _judged(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(a, b, similar) for pairs of class representatives, by their whole texts."""
+    """(a, b, similar) for pairs of class representatives, by their whole texts.
+
+    Only the texts of these pairs are moved to one another, not the whole corpus.
+    """
 
     def similar(text_a: pa.Array, set_a: pa.Array, text_b: pa.Array, set_b: pa.Array) -> pa.Array:
         found = []
@@ -159,6 +162,7 @@ def _judged(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, p
             found.append(same and bool(_enough(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent)))
         return pa.array(found, pa.bool_())
 
+    docs, _ = split_by_keys(docs, "doc_id", pairs.select(F.explode(F.array("a", "b"))))
     for end in ("a", "b"):
         own = classes.select(F.col("rep").alias(end), F.col("set_id").alias(f"set_{end}"))
         pairs = pairs.join(own, end).join(docs.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")), end)
@@ -189,24 +193,28 @@ def _untested(percent: int, most: int):
     return link
 
 
-def _tiles(classes: DataFrame) -> DataFrame:
-    """(tile, rep, hub, size) for the tiles that several sets share; ``hub`` is the least of them."""
-    placed = classes.select("rep", F.explode("tiles").alias("tile"))
-    shared = placed.groupBy("tile").count().filter("count > 1").select("tile")
-    members = stored(placed.join(shared, "tile").join(classes.select("rep", "n_shingles"), "rep"), "tiles")
+def _tiles(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """(tile, rep, hub, size) for the tiles in ``shared``; ``hub`` is the least of their sets."""
+    members = shared.join(classes.select("rep", "n_shingles"), "rep")
     content = F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("content")
-    tiles = members.groupBy("tile").agg(F.count("*").alias("n"), F.sum(F.col("n_shingles") + SET_COST).alias("size"), F.min("rep").alias("hub"), content)
+    tiles = members.groupBy("tile").agg(F.sum(F.col("n_shingles") + SET_COST).alias("size"), F.count("*").alias("n"), F.min("rep").alias("hub"), content)
     tiles = tiles.groupBy("n", "size", "hub", "content").agg(F.min("tile").alias("tile"))  # tiles with the same members count once
-    return stored(members.select("rep", "tile").join(tiles.select("tile", "size", "hub"), "tile"), "shared-tiles")
+    return stored(shared.join(tiles.select("tile", "size", "hub"), "tile"), "shared-tiles")
 
 
 def _groups(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, component) for the class representatives that are similar to others."""
-    members = _tiles(classes)
+    # Most tiles hold a single set. They are told apart where the tiles are first brought together.
+    placed = classes.select("rep", F.explode("tiles").alias("tile")).withColumn("n", F.count("*").over(Window.partitionBy("tile")))
+    shared = stored(placed.filter("n > 1").select("rep", "tile"), "tiles")
+    compared, _ = split_by_keys(classes.select("rep", "set_id", "n_shingles", "bits"), "rep", shared.select("rep"))
+    classes = stored(compared, "compared-sets")
+    members = _tiles(shared, classes)
 
     # Every set is compared with the first one of its tiles. That connects most groups, however large.
     pairs = members.filter("rep <> hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()
-    judged = stored(_judged(_possible(pairs, classes, percent), classes, docs, width, percent), "links")
+    possible = stored(_possible(pairs, classes, percent), "possible-pairs")
+    judged = stored(_judged(possible, classes, docs, width, percent), "links")
     return settled_groups(members, judged, docs, classes, width, percent)
 
 
@@ -253,8 +261,13 @@ def similar_groups(docs: DataFrame, width: int = WORDS, percent: int = MIN_PERCE
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(_signed(docs, width, percent), "signatures")
+    sets = signed.filter("n_shingles > 0 and doc_id is not null").withColumnRenamed("doc_id", "rep")
+
+    # Most sets occur once and are a class as they stand; only copies have to be brought together.
+    copied = stored(sets.groupBy("set_id").count().filter("count > 1").select("set_id"), "copied-sets")
+    copies, classes = split_by_keys(sets, "set_id", copied)
     columns = [F.first(c).alias(c) for c in ("n_shingles", "bits", "tiles")]
-    classes = stored(signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("rep"), *columns), "classes")
+    classes = classes.unionByName(stored(copies.groupBy("set_id").agg(F.min("rep").alias("rep"), *columns), "classes-of-copies"))
     named = classes.select("set_id", "rep").join(_groups(docs, classes, width, percent), F.col("rep") == F.col("node"), "left")
     named = named.select("set_id", F.coalesce("component", "rep").alias("component_id"))
     found = signed.select("doc_id", "n_shingles", F.expr("if(n_shingles > 0, set_id, null)").alias("set_id")).join(named, "set_id", "left")

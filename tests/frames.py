@@ -55,6 +55,23 @@ def executed_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(df) -> int:
+    """Runs a query and returns how many bytes of rows its shuffles moved."""
+    df.collect()
+    plans, moved = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            moved += plan.metrics().apply("dataSize").value()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return moved
+
+
 def assert_same(spark_df, source_dir: str, sql: str, digits: int = 6):
     names, expected = duckdb_rows(source_dir, sql)
     assert list(spark_df.columns) == names, (spark_df.columns, names)

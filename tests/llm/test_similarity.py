@@ -13,7 +13,8 @@ import pytest
 
 from marketlens.llm import near_duplicates, ngram_join, resampling, spelling
 from marketlens.llm.checksums import joined_crcs, span_crcs
-from tests.frames import executed_plan
+from marketlens.llm.tables import split_by_keys, stored
+from tests.frames import executed_plan, shuffled_bytes
 
 SCHEMA = "doc_id long, text string, component_id string, rank string"
 LETTERS = list("abcdefghijklmnopqrstuvwxyz")
@@ -87,6 +88,34 @@ def test_similar_groups_without_rows(spark):
     assert ngram_join.similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_only_texts_to_be_compared_are_moved(spark, monkeypatch):
+    """Among many unlike texts, two pairs are similar and one text has a copy."""
+    moved = []
+
+    def measured(df, name):
+        if name == "links":
+            moved.append(shuffled_bytes(df))
+        return stored(df, name)
+
+    monkeypatch.setattr(ngram_join, "stored", measured)
+    texts = [" ".join(_words(seed, 300)) for seed in range(300)]
+    texts += [_edited(texts[5].split(), 1, 3), _edited(texts[9].split(), 2, 3), texts[20]]
+    found = ngram_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found if r.doc_id != r.component_id} == {300: 5, 301: 9, 302: 20}
+    assert 0 < sum(moved) < sum(map(len, texts)) / 10
+
+
+def test_rows_split_by_keys(spark):
+    rows = [(i % 5000 if i % 7 else None, f"é{i % 5000}") for i in range(10_000)]
+    df = spark.createDataFrame(rows, "number long, `a name` string")
+    for column, place, keys in (("number", 0, [3, 4999, -1, None]), ("a name", 1, ["é3", "é70", ""]), ("number", 0, [])):
+        kind = df.schema[column].dataType.simpleString()
+        having, others = (list(map(tuple, d.collect())) for d in split_by_keys(df, column, spark.createDataFrame([(k,) for k in keys], f"key {kind}")))
+        assert collections.Counter(having + others) == collections.Counter(rows)
+        wanted = sum(r[place] in keys for r in rows)
+        assert not any(r[place] in keys for r in others) and wanted <= len(having) <= wanted + 20
+
+
 def test_similar_sets_share_a_tile_and_pass_the_bound():
     random = np.random.default_rng(1)
     for percent in (75, 85):
